@@ -1,0 +1,31 @@
+"""Plain-SQL statements of what several queries return, used to test them.
+
+Each ``sql/<query>.sql`` file is standard SQL over the raw extract tables
+(registered under their own names).  The shared ``sql/_model.sql`` prelude
+defines the silver and gold tables as common table expressions; a query's file
+continues it.  ``{as_of}`` stands for the reference date.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_SQL = resources.files("salesstar.plans") / "sql"
+
+
+def _read(name: str) -> str:
+    return (_SQL / f"{name}.sql").read_text()
+
+
+def reference_sql(as_of: str) -> dict[str, str]:
+    """Query name -> SQL text, with the reference date filled in."""
+    out = {}
+    for entry in sorted(_SQL.iterdir(), key=lambda p: p.name):
+        name = entry.name
+        if not name.endswith(".sql") or name.startswith("_"):
+            continue
+        text = entry.read_text()
+        if text.lstrip().startswith("-- uses model"):
+            text = _read("_model") + "\n" + text
+        out[name[:-4]] = text.replace("{as_of}", as_of)
+    return out

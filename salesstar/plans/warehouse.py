@@ -15,7 +15,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans.gold import Gold, build_gold
+from salesstar.plans.gold import Gold, build_gold, dim_customers, dim_products, fact_sales
 from salesstar.plans.silver import build_silver
 from salesstar.session import require_checkpoint_dir
 from salesstar.sources import read_raw_tables
@@ -69,9 +69,16 @@ class Warehouse:
             if self._gold is None:
                 root = (self.root or default_root(self.spark)).rstrip("/")
                 folder = f"{root}/{new_run_id()}/gold"
-                built = self.gold_lazy()
-                for name, df in zip(GOLD_TABLES, (built.customers, built.products, built.sales)):
-                    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+                silver = self.silver
+                customers = dim_customers(
+                    silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"])
+                customers.write.mode("overwrite").parquet(f"{folder}/dim_customers")
+                products = dim_products(silver["silver_products"], silver["silver_categories"])
+                products.write.mode("overwrite").parquet(f"{folder}/dim_products")
+                # the fact joins the dimensions as written, so its keys are exactly theirs
+                sales = fact_sales(silver["silver_sales"], self.spark.read.parquet(f"{folder}/dim_products"),
+                                   self.spark.read.parquet(f"{folder}/dim_customers"))
+                sales.write.mode("overwrite").parquet(f"{folder}/fact_sales")
                 read = self.spark.read.parquet
                 self._gold = Gold(
                     customers=read(f"{folder}/dim_customers"),
