@@ -1,0 +1,3 @@
+SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM crm_sales_details
+WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+   OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price

@@ -1,0 +1,2 @@
+-- uses model
+SELECT category, CAST(sum(cost) // count(cost) AS BIGINT) AS avg_cost FROM dim_products GROUP BY category

@@ -1,0 +1,4 @@
+SELECT sls_order_dt, sls_ship_dt, sls_due_dt FROM crm_sales_details
+WHERE sls_order_dt <= 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8
+   OR sls_ship_dt <= 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8
+   OR sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8

@@ -1,0 +1,2 @@
+-- uses model
+SELECT cid, bdate FROM silver_demographics WHERE bdate < DATE '1924-01-01' OR bdate > DATE '{as_of}'

@@ -1,0 +1,3 @@
+-- uses model
+, cat AS (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.category)
+SELECT category, total_sales, format('{:,.2f}', round(CAST(total_sales AS DECIMAL(38,4)) * 100 / sum(total_sales) OVER (), 2)) || '%' AS percentage_of_total_sales FROM cat

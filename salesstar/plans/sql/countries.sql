@@ -1,0 +1,2 @@
+-- uses model
+SELECT DISTINCT country FROM dim_customers

@@ -1,0 +1,2 @@
+-- uses model
+SELECT min(birth_date) AS oldest_birth_date, CAST(year(DATE '{as_of}') - year(min(birth_date)) AS INTEGER) AS oldest_age, max(birth_date) AS youngest_birth_date, CAST(year(DATE '{as_of}') - year(max(birth_date)) AS INTEGER) AS youngest_age FROM dim_customers

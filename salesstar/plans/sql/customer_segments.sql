@@ -1,0 +1,3 @@
+-- uses model
+, per AS (SELECT customer_key, sum(sales_amount) AS spending, 12 * (year(max(order_date)) - year(min(order_date))) + month(max(order_date)) - month(min(order_date)) AS lifespan FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)
+SELECT CASE WHEN lifespan >= 12 AND spending > 5000 THEN 'VIP_customer' WHEN lifespan >= 12 THEN 'Regular_customer' ELSE 'new_customer' END AS customer_segment, count(*) AS total_customer FROM per GROUP BY 1

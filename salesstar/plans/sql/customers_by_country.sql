@@ -1,0 +1,2 @@
+-- uses model
+SELECT country, count(*) AS total_customers FROM dim_customers GROUP BY country

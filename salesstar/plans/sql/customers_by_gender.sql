@@ -1,0 +1,2 @@
+-- uses model
+SELECT gender, count(*) AS total_customers FROM dim_customers GROUP BY gender

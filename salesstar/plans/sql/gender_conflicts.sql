@@ -1,0 +1,2 @@
+-- uses model
+SELECT DISTINCT ci.cst_gndr AS crm_gender, ca.gen AS erp_gender, CASE WHEN ci.cst_gndr <> 'n/a' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'n/a') END AS resolved_gender FROM silver_customers ci LEFT JOIN silver_demographics ca ON upper(rtrim(ci.cst_key)) = upper(rtrim(ca.cid))

@@ -1,0 +1,2 @@
+-- uses model
+SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM dim_customers) AS rows UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products) UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)

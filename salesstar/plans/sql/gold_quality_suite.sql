@@ -1,0 +1,6 @@
+-- uses model
+SELECT 'customer_key_unique' AS check_name, (SELECT count(*) FROM (SELECT customer_key FROM dim_customers GROUP BY 1 HAVING count(*) > 1) AS t) AS violations
+UNION ALL SELECT 'product_key_unique', (SELECT count(*) FROM (SELECT product_key FROM dim_products GROUP BY 1 HAVING count(*) > 1) AS t)
+UNION ALL SELECT 'customer_fanout', (SELECT count(*) FROM (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1) AS t)
+UNION ALL SELECT 'product_fanout', (SELECT count(*) FROM (SELECT product_number FROM dim_products WHERE product_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1) AS t)
+UNION ALL SELECT 'fact_orphans', (SELECT count(*) FROM fact_sales WHERE customer_key IS NULL OR product_key IS NULL)

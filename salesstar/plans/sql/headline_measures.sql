@@ -1,0 +1,2 @@
+-- uses model
+SELECT CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(price) // count(price) AS BIGINT) AS avg_price, count(DISTINCT order_number) AS total_orders, (SELECT count(*) FROM dim_products) AS total_products, (SELECT count(*) FROM dim_customers) AS total_customers, count(DISTINCT customer_key) AS ordering_customers FROM fact_sales

@@ -1,0 +1,2 @@
+-- uses model
+SELECT 'dim_customers' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key, count(*) AS row_count FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1 UNION ALL SELECT 'dim_products', product_number, count(*) FROM dim_products WHERE product_number IS NOT NULL GROUP BY product_number HAVING count(*) > 1

@@ -1,0 +1,7 @@
+-- uses model
+SELECT 'total_sales' AS measure_name, CAST(sum(sales_amount) AS BIGINT) AS measure_value FROM fact_sales
+UNION ALL SELECT 'total_quantity', CAST(sum(quantity) AS BIGINT) FROM fact_sales
+UNION ALL SELECT 'avg_price', CAST(sum(price) // count(price) AS BIGINT) FROM fact_sales
+UNION ALL SELECT 'total_order', count(DISTINCT order_number) FROM fact_sales
+UNION ALL SELECT 'total_number_of_product', count(product_name) FROM dim_products
+UNION ALL SELECT 'total_customers', count(*) FROM dim_customers

@@ -1,0 +1,2 @@
+-- uses model
+SELECT cid, bdate, gen FROM silver_demographics WHERE upper(cid) LIKE 'NAS%'

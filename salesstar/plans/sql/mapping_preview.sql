@@ -1,0 +1,8 @@
+SELECT DISTINCT 'gen' AS column_name, gen AS raw_value,
+  CASE upper(trim(gen, ' ')) WHEN 'F' THEN 'Female' WHEN 'FEMALE' THEN 'Female' WHEN 'M' THEN 'Male' WHEN 'MALE' THEN 'Male' ELSE 'n/a' END AS mapped_value
+FROM erp_cust_az12
+UNION ALL
+SELECT DISTINCT 'cntry', cntry,
+  CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany' WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
+       WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a' ELSE trim(cntry, ' ') END
+FROM erp_loc_a101

@@ -1,0 +1,2 @@
+-- uses model
+SELECT order_date, total_sales, CAST(sum(total_sales) OVER (ORDER BY order_date) AS BIGINT) AS running_total_sale FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_date, CAST(sum(sales_amount) AS BIGINT) AS total_sales FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1) AS m

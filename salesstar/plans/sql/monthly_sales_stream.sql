@@ -1,0 +1,2 @@
+-- uses model
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, CAST(sum(sls_sales) AS BIGINT) AS total_sales, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity, count(*) AS order_lines FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1

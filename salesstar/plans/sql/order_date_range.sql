@@ -1,0 +1,2 @@
+-- uses model
+SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date, CAST(year(max(order_date)) - year(min(order_date)) AS INTEGER) AS year_sales_available FROM fact_sales

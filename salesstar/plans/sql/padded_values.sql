@@ -1,0 +1,9 @@
+WITH v AS (
+  SELECT 'crm_cust_info' AS source_table, 'cst_firstname' AS column_name, cst_firstname AS value FROM crm_cust_info
+  UNION ALL SELECT 'crm_cust_info', 'cst_lastname', cst_lastname FROM crm_cust_info
+  UNION ALL SELECT 'crm_prd_info', 'prd_nm', prd_nm FROM crm_prd_info
+  UNION ALL SELECT 'erp_px_cat_g1v2', 'cat', cat FROM erp_px_cat_g1v2
+  UNION ALL SELECT 'erp_px_cat_g1v2', 'subcat', subcat FROM erp_px_cat_g1v2
+  UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM erp_px_cat_g1v2)
+SELECT source_table, column_name, value, count(*) AS occurrences FROM v
+WHERE starts_with(value, ' ') OR ends_with(value, ' ') GROUP BY 1, 2, 3

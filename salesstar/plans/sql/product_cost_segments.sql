@@ -1,0 +1,2 @@
+-- uses model
+SELECT CASE WHEN cost < 100 THEN 'Below 100' WHEN cost BETWEEN 100 AND 500 THEN '100-500' WHEN cost BETWEEN 501 AND 1000 THEN '500-1000' ELSE 'above 1000' END AS cost_range, count(*) AS total_products FROM dim_products GROUP BY 1

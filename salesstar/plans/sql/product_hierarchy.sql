@@ -1,0 +1,2 @@
+-- uses model
+SELECT DISTINCT category, subcategory, product_name FROM dim_products

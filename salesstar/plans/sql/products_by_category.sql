@@ -1,0 +1,2 @@
+-- uses model
+SELECT category, count(*) AS total_products FROM dim_products GROUP BY category

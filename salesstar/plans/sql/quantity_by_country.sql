@@ -1,0 +1,2 @@
+-- uses model
+SELECT c.country, CAST(sum(f.quantity) AS BIGINT) AS total_quantity FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY c.country

@@ -1,0 +1,7 @@
+SELECT sls_sales AS old_sales, sls_quantity AS quantity, sls_price AS old_price,
+  CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+       THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE CAST(sls_sales AS BIGINT) END AS new_sales,
+  CASE WHEN sls_price > 0 THEN sls_price ELSE CAST(CAST(sls_sales AS BIGINT) // NULLIF(CAST(sls_quantity AS BIGINT), 0) AS INTEGER) END AS new_price
+FROM (SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM crm_sales_details
+      WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+         OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price) AS v

@@ -1,0 +1,2 @@
+-- uses model
+SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.category

@@ -1,0 +1,2 @@
+-- uses model
+SELECT CAST(month(order_date) AS INTEGER) AS order_month, CAST(sum(sales_amount) AS BIGINT) AS total_sales, count(DISTINCT customer_key) AS total_customers, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1

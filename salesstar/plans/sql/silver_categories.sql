@@ -1,0 +1,2 @@
+-- uses model
+SELECT * FROM silver_categories

@@ -1,0 +1,2 @@
+-- uses model
+SELECT 'dim_customers' AS dimension, customer_key AS key_value, count(*) AS duplicate_count FROM dim_customers GROUP BY customer_key HAVING count(*) > 1 UNION ALL SELECT 'dim_products', product_key, count(*) FROM dim_products GROUP BY product_key HAVING count(*) > 1

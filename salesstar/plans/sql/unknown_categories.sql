@@ -1,0 +1,2 @@
+SELECT prd_id, prd_key, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id FROM crm_prd_info p
+WHERE prd_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM erp_px_cat_g1v2 c WHERE c.id = replace(substring(p.prd_key, 1, 5), '-', '_'))

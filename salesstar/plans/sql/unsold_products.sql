@@ -1,0 +1,2 @@
+SELECT prd_id, prd_key, substring(prd_key, 7) AS product_number FROM crm_prd_info p
+WHERE NOT EXISTS (SELECT 1 FROM crm_sales_details s WHERE upper(rtrim(s.sls_prd_key)) = upper(rtrim(substring(p.prd_key, 7))))

@@ -1,0 +1,10 @@
+WITH v AS (
+  SELECT 'crm_cust_info' AS source_table, 'cst_gndr' AS column_name, cst_gndr AS value FROM crm_cust_info
+  UNION ALL SELECT 'crm_cust_info', 'cst_marital_status', cst_marital_status FROM crm_cust_info
+  UNION ALL SELECT 'crm_prd_info', 'prd_line', prd_line FROM crm_prd_info
+  UNION ALL SELECT 'erp_cust_az12', 'gen', gen FROM erp_cust_az12
+  UNION ALL SELECT 'erp_loc_a101', 'cntry', cntry FROM erp_loc_a101
+  UNION ALL SELECT 'erp_px_cat_g1v2', 'cat', cat FROM erp_px_cat_g1v2
+  UNION ALL SELECT 'erp_px_cat_g1v2', 'subcat', subcat FROM erp_px_cat_g1v2
+  UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM erp_px_cat_g1v2)
+SELECT source_table, column_name, value, count(*) AS rows FROM v GROUP BY 1, 2, 3

@@ -1,0 +1,56 @@
+"""Each query with a plain-SQL statement returns exactly the rows that SQL returns.
+
+The SQL (under ``salesstar/plans/sql``) runs in DuckDB over the same raw
+tables.  Surrogate key values are excluded where the SQL cannot fix them:
+rows tied on the key order may be numbered either way.
+"""
+
+from __future__ import annotations
+
+import inspect
+
+import pytest
+
+from conftest import AS_OF, data_dir, duckdb_over, rows_of
+from salesstar.plans import queries
+from salesstar.plans.reference_sql import reference_sql
+
+SQL = reference_sql(AS_OF)
+
+
+# sf0.01 is a regular delivery; "odd" adds NULLs, repeated rows and repeated keys.
+SCALES = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def scale(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def duck(scale):
+    return duckdb_over(scale)
+
+
+def run_query(spark, name, scale):
+    fn = getattr(queries, name)
+    kwargs = {"as_of": AS_OF} if "as_of" in inspect.signature(fn).parameters else {}
+    return fn(spark, data_dir(scale), **kwargs)
+
+
+# In the odd delivery a few customer ids have two different records with the
+# same latest date; which one survives cleansing is left open, so queries that
+# show those customers' attributes cannot be pinned by the SQL there.
+OPEN_ON_TIED_CUSTOMERS = {"customers_by_gender", "report_customers"}
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_sql(spark, scale, duck, name):
+    if scale == "odd" and name in OPEN_ON_TIED_CUSTOMERS:
+        pytest.skip("result depends on which of two tied customer records is kept")
+    df = run_query(spark, name, scale)
+    expected = duck.execute(SQL[name])
+    expected_cols = [d[0] for d in expected.description]
+    expected_rows = expected.fetchall()
+    assert df.columns == expected_cols
+    assert rows_of(df.collect()) == rows_of(expected_rows)
