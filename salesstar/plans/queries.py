@@ -390,3 +390,14 @@ def monthly_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = N
     stream = read_sales_stream(spark, raw_dir, "crm_sales_details.parquet")
     stream_monthly_sales(stream, f"{folder}/monthly_sales", f"{folder}/_checkpoints/monthly_sales").awaitTermination()
     return spark.read.parquet(f"{folder}/monthly_sales")
+
+
+def load_audit(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Run a full refresh and return its complete audit, durations and errors included."""
+    run = _pipeline.Run(spark, root, as_of)
+    try:
+        bronze = _pipeline.load_bronze(run, raw_dir)
+        _pipeline.build_gold_layer(run, _pipeline.load_silver(run, bronze))
+    finally:
+        audit = run.save_audit()
+    return audit
