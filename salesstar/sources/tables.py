@@ -51,10 +51,11 @@ class Audit:
     rows: list[AuditRow] = field(default_factory=list)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        data = [(r.layer, r.table_name, r.rows, r.rejected_rows, r.seconds, r.status, r.error) for r in self.rows]
+        data = [(i + 1, r.layer, r.table_name, r.rows, r.rejected_rows, r.seconds, r.status, r.error)
+                for i, r in enumerate(self.rows)]
         return spark.createDataFrame(
             data,
-            "layer string, table_name string, rows bigint, rejected_rows bigint, "
+            "step int, layer string, table_name string, rows bigint, rejected_rows bigint, "
             "seconds double, status string, error string",
         )
 
