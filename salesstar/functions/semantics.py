@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-def _col(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _col(c) -> Column:
+    """A column name, a Column, or a plain value (as a literal)."""
+    if isinstance(c, str):
+        return F.col(c)
+    return c if isinstance(c, Column) else F.lit(c)
 
 
 def int_div(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
@@ -60,12 +63,19 @@ def match_key(c: ColumnOrName) -> Column:
 
 
 def parse_int_date(c: ColumnOrName) -> Column:
-    """``yyyyMMdd`` integer to a date; 0, not eight characters, or no such day give NULL."""
-    text = _col(c).cast("string")
-    return F.when(
-        (_col(c) != 0) & (F.length(text) == 8),
-        F.try_to_date(text, "yyyyMMdd"),
-    )
+    """``yyyyMMdd`` integer to a date; 0, not eight characters, or no such day give NULL.
+
+    Computed with integer arithmetic instead of text parsing: only a positive
+    eight-digit value can be a date, and the day must exist in its month.
+    """
+    v = _col(c).cast("int")
+    year, month, day = int_div(v, 10000), F.pmod(int_div(v, 100), F.lit(100)), F.pmod(v, F.lit(100))
+    eight_digits = v.between(10000000, 99999999)
+    month_ok = month.between(1, 12)
+    first = F.make_date(year.cast("int"), F.when(eight_digits & month_ok, month).cast("int"), F.lit(1))
+    candidate = F.date_add(first, (day - 1).cast("int"))
+    valid = eight_digits & month_ok & (day >= 1) & (F.month(candidate) == month)
+    return F.when(valid, candidate)
 
 
 def as_of_date(as_of: _dt.date | str | None) -> Column:
