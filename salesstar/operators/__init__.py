@@ -1,6 +1,6 @@
 """Schema-agnostic DataFrame operators the warehouse is composed of."""
 
-from salesstar.operators.checks import count_violations, is_padded, repeated_keys, value_counts
+from salesstar.operators.checks import count_matching, count_violations, is_padded, repeated_keys, value_counts
 from salesstar.operators.dedup import keep_latest, rank_by_recency
 from salesstar.operators.keys import assign_dense_key
 from salesstar.operators.profile import column_profile, row_counts
@@ -8,7 +8,7 @@ from salesstar.operators.topk import top_n
 from salesstar.operators.versioning import next_start_minus_one_day
 
 __all__ = [
-    "assign_dense_key", "column_profile", "count_violations", "is_padded", "keep_latest",
+    "assign_dense_key", "column_profile", "count_matching", "count_violations", "is_padded", "keep_latest",
     "next_start_minus_one_day", "rank_by_recency", "repeated_keys", "row_counts", "top_n",
     "value_counts",
 ]

@@ -50,6 +50,15 @@ def value_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence
     return stacked.groupBy("source_table", "column_name", "value").agg(F.count(F.lit(1)).alias(count_name))
 
 
+def count_matching(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
+    """(check_name, violations) rows for several row-level checks of one table, in one pass."""
+    names = list(conditions)
+    counts = df.agg(*[F.count_if(conditions[n]).alias(f"c{i}") for i, n in enumerate(names)])
+    return counts.select(F.stack(F.lit(len(names)), *[x for i, n in enumerate(names)
+                                                      for x in (F.lit(n), F.col(f"c{i}").cast("long"))])
+                         .alias("check_name", "violations"))
+
+
 def count_violations(checks: Mapping[str, DataFrame], count_distinct_of: Mapping[str, str] | None = None) -> DataFrame:
     """One row per check: (check_name, violations), every check present even at zero.
 

@@ -27,7 +27,14 @@ from salesstar.functions import (
     repair_price,
     standardize,
 )
-from salesstar.operators import count_violations, is_padded, rank_by_recency, repeated_keys, value_counts
+from salesstar.operators import (
+    count_matching,
+    count_violations,
+    is_padded,
+    rank_by_recency,
+    repeated_keys,
+    value_counts,
+)
 from salesstar.operators.joins import broadcast_if_small
 from salesstar.plans.gold import Gold
 
@@ -195,23 +202,39 @@ def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame
 
 
 def silver_quality_suite(silver: dict[str, DataFrame], as_of: _dt.date | str | None = None) -> DataFrame:
-    """Violations per post-load correction check on the silver tables."""
+    """Violations per post-load correction check on the silver tables.
+
+    Row-level checks of one table are counted together in a single pass over
+    it; the key checks add one aggregation each.
+    """
     cust, prod, sales = silver["silver_customers"], silver["silver_products"], silver["silver_sales"]
     demo = silver["silver_demographics"]
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    o = F.col("sls_order_dt")
     bad_amount = (s.isNull() | (s <= 0) | (s != q.cast("long") * p.cast("long"))
                   | q.isNull() | (q <= 0) | p.isNull() | (p <= 0))
-    return count_violations({
-        "customer_id_key": repeated_keys(cust, "cst_id"),
-        "product_id_key": repeated_keys(prod, "prd_id"),
-        "customer_name_padding": cust.where(is_padded("cst_firstname") | is_padded("cst_lastname")),
-        "product_cost": prod.where(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)),
-        "product_interval": prod.where(F.col("prd_end_dt") < F.col("prd_start_dt")),
-        "sales_date_order": date_order_violations(sales),
-        "sales_amounts": sales.where(bad_amount),
-        "demographics_prefix": leftover_prefix(demo),
-        "birth_date_range": birth_date_out_of_range(demo, as_of),
-    })
+    b = F.col("bdate")
+    parts = [
+        count_violations({"customer_id_key": repeated_keys(cust, "cst_id"),
+                          "product_id_key": repeated_keys(prod, "prd_id")}),
+        count_matching(cust, {"customer_name_padding": is_padded("cst_firstname") | is_padded("cst_lastname")}),
+        count_matching(prod, {
+            "product_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
+            "product_interval": F.col("prd_end_dt") < F.col("prd_start_dt"),
+        }),
+        count_matching(sales, {
+            "sales_date_order": (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")),
+            "sales_amounts": bad_amount,
+        }),
+        count_matching(demo, {
+            "demographics_prefix": F.col("cid").ilike(ERP_KEY_PREFIX + "%"),
+            "birth_date_range": (b < F.lit(EARLIEST_BIRTH_DATE)) | (b > as_of_date(as_of)),
+        }),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # ---- gold checks ------------------------------------------------------------

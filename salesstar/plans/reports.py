@@ -66,14 +66,13 @@ def report_customers(gold: Gold, as_of: _dt.date | str | None = None) -> DataFra
 def report_products(gold: Gold, as_of: _dt.date | str | None = None) -> DataFrame:
     """One row per product with dated sales: attributes, segment, totals, recency and averages.
 
-    ``avg_selling_price`` is the mean of the per-line ratio amount / quantity
-    over lines with a non-zero quantity; the ratios are summed as fixed-scale
-    decimals so the one-decimal rounding (half away from zero) is exact and
-    independent of summation order.
+    ``avg_selling_price`` is the floating-point mean of the per-line ratio
+    amount / quantity over lines with a non-zero quantity, rounded to one
+    decimal.
     """
     ref = as_of_date(as_of)
     qty = F.col("quantity")
-    ratio = F.col("sales_amount").cast("decimal(38,0)") / F.when(qty != 0, qty).cast("decimal(38,0)")
+    ratio = F.col("sales_amount").cast("double") / F.when(qty != 0, qty).cast("double")
     per_product = _dated(gold).groupBy("product_key").agg(
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("_first_sale"),
@@ -98,7 +97,7 @@ def report_products(gold: Gold, as_of: _dt.date | str | None = None) -> DataFram
         segment.alias("product_segment"),
         lifespan.alias("lifespan"),
         "total_orders", "total_sales", "total_quantity", "total_customers",
-        F.round(F.col("_avg_ratio"), 1).cast("double").alias("avg_selling_price"),
+        F.round(F.col("_avg_ratio"), 1).alias("avg_selling_price"),
         F.when(F.col("total_orders") == 0, F.lit(0).cast("long"))
         .otherwise(int_div(sales, "total_orders")).alias("avg_order_revenue"),
         F.when(lifespan == 0, sales).otherwise(int_div(sales, lifespan)).alias("avg_monthly_revenue"),

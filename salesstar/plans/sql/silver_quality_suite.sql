@@ -1,0 +1,10 @@
+-- uses model
+SELECT 'customer_id_key' AS check_name, (SELECT count(*) FROM (SELECT cst_id FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL) AS t) AS violations
+UNION ALL SELECT 'product_id_key', (SELECT count(*) FROM (SELECT prd_id FROM silver_products GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL) AS t)
+UNION ALL SELECT 'customer_name_padding', (SELECT count(*) FROM silver_customers WHERE starts_with(cst_firstname, ' ') OR ends_with(cst_firstname, ' ') OR starts_with(cst_lastname, ' ') OR ends_with(cst_lastname, ' '))
+UNION ALL SELECT 'product_cost', (SELECT count(*) FROM silver_products WHERE prd_cost IS NULL OR prd_cost < 0)
+UNION ALL SELECT 'product_interval', (SELECT count(*) FROM silver_products WHERE prd_end_dt < prd_start_dt)
+UNION ALL SELECT 'sales_date_order', (SELECT count(*) FROM silver_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt)
+UNION ALL SELECT 'sales_amounts', (SELECT count(*) FROM silver_sales WHERE sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> CAST(sls_quantity AS BIGINT) * sls_price OR sls_quantity IS NULL OR sls_quantity <= 0 OR sls_price IS NULL OR sls_price <= 0)
+UNION ALL SELECT 'demographics_prefix', (SELECT count(*) FROM silver_demographics WHERE upper(cid) LIKE 'NAS%')
+UNION ALL SELECT 'birth_date_range', (SELECT count(*) FROM silver_demographics WHERE bdate < DATE '1924-01-01' OR bdate > DATE '{as_of}')
