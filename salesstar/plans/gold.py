@@ -16,6 +16,7 @@ product or customer key, and NULL customer ids are spread over many tasks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -123,9 +124,17 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     )
 
 
+def build_dimensions(silver: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Customer and product dimensions, keyed concurrently (each key assignment runs Spark jobs)."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(dim_customers, silver["silver_customers"], silver["silver_demographics"],
+                                silver["silver_locations"])
+        products = pool.submit(dim_products, silver["silver_products"], silver["silver_categories"])
+        return customers.result(), products.result()
+
+
 def build_gold(silver: dict[str, DataFrame]) -> Gold:
     """The three gold tables (dimensions are keyed eagerly; the fact is lazy)."""
-    customers = dim_customers(silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"])
-    products = dim_products(silver["silver_products"], silver["silver_categories"])
+    customers, products = build_dimensions(silver)
     sales = fact_sales(silver["silver_sales"], products, customers)
     return Gold(customers=customers, products=products, sales=sales)

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans.gold import Gold, build_gold, dim_customers, dim_products, fact_sales
+from salesstar.plans.gold import Gold, build_dimensions, build_gold, fact_sales
 from salesstar.plans.silver import build_silver
 from salesstar.session import require_checkpoint_dir
 from salesstar.sources import read_raw_tables
@@ -70,11 +71,12 @@ class Warehouse:
                 root = (self.root or default_root(self.spark)).rstrip("/")
                 folder = f"{root}/{new_run_id()}/gold"
                 silver = self.silver
-                customers = dim_customers(
-                    silver["silver_customers"], silver["silver_demographics"], silver["silver_locations"])
-                customers.write.mode("overwrite").parquet(f"{folder}/dim_customers")
-                products = dim_products(silver["silver_products"], silver["silver_categories"])
-                products.write.mode("overwrite").parquet(f"{folder}/dim_products")
+                customers, products = build_dimensions(silver)
+                with ThreadPoolExecutor(max_workers=2) as pool:
+                    done = [pool.submit(df.write.mode("overwrite").parquet, f"{folder}/{name}")
+                            for name, df in (("dim_customers", customers), ("dim_products", products))]
+                for d in done:
+                    d.result()
                 # the fact joins the dimensions as written, so its keys are exactly theirs
                 sales = fact_sales(silver["silver_sales"], self.spark.read.parquet(f"{folder}/dim_products"),
                                    self.spark.read.parquet(f"{folder}/dim_customers"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,7 +70,32 @@ def write_table(df: DataFrame, path: str, audit: Audit, layer: str, name: str,
     """
     row = AuditRow(layer, name, rejected_rows=rejected)
     audit.rows.append(row)
-    obs = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:6]}")
+    return _write(df, path, row)
+
+
+def write_tables(tables: dict[str, tuple[DataFrame, str]], audit: Audit, layer: str,
+                 rejected: dict[str, int] | None = None, parallel: int = 8) -> list[AuditRow]:
+    """Write independent tables of one layer as concurrent Spark jobs.
+
+    ``tables`` maps a table name to ``(DataFrame, path)``.  Each write is its
+    own job, so small tables no longer wait for large ones and the cluster
+    stays busy; audit rows keep the order of ``tables``.  Every write is
+    attempted; if any failed, all outcomes are recorded and the first error
+    is raised.
+    """
+    rejected = rejected or {}
+    rows = [AuditRow(layer, name, rejected_rows=rejected.get(name)) for name in tables]
+    audit.rows.extend(rows)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(rows)))) as pool:
+        futures = [pool.submit(_write, df, path, row) for row, (df, path) in zip(rows, tables.values())]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return rows
+
+
+def _write(df: DataFrame, path: str, row: AuditRow) -> AuditRow:
+    obs = Observation(f"{row.layer}_{row.table_name}_{uuid.uuid4().hex[:6]}")
     started = time.monotonic()
     try:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
