@@ -21,6 +21,7 @@ from salesstar.functions import (
     category_id,
     map_codes,
     match_key,
+    parse_int_date,
     prefer_source,
     product_number,
     repair_amount,
@@ -73,10 +74,19 @@ def customer_recency_rank(customers: DataFrame) -> DataFrame:
     return rank_by_recency(customers, ["cst_id"], "cst_create_date", "flag_last")
 
 
-def padded_values(bronze: dict[str, DataFrame]) -> DataFrame:
-    """Distinct padded text values per column, with the rows holding each."""
-    return value_counts(bronze, PADDED_COLUMNS, count_name="occurrences",
-                        where=lambda v: F.startswith(v, F.lit(" ")) | F.endswith(v, F.lit(" ")))
+def padded_values(bronze: dict[str, DataFrame], side: str = "both") -> DataFrame:
+    """Distinct padded text values per column, with the rows holding each.
+
+    ``side="both"`` flags a leading or trailing space; ``side="leading"`` only a
+    leading one, as a comparison that ignores trailing spaces would see it.
+    """
+    if side not in ("both", "leading"):
+        raise ValueError("side must be 'both' or 'leading'")
+
+    def padded(v):
+        lead = F.startswith(v, F.lit(" "))
+        return lead if side == "leading" else lead | F.endswith(v, F.lit(" "))
+    return value_counts(bronze, PADDED_COLUMNS, count_name="occurrences", where=padded)
 
 
 def value_domains(bronze: dict[str, DataFrame]) -> DataFrame:
@@ -93,23 +103,38 @@ def mapping_preview(demographics: DataFrame, locations: DataFrame) -> DataFrame:
     return gen.distinct().unionByName(cntry.distinct())
 
 
-def unknown_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+def _not_in(rows: DataFrame, probe, keys: DataFrame, key: str, null_aware: bool) -> DataFrame:
+    """Rows whose probe value is not among ``keys[key]``.
+
+    By default a NULL key value hides nothing.  ``null_aware=True`` follows SQL
+    ``NOT IN``: any NULL among the keys empties the result, and a NULL probe
+    never qualifies.
+    """
+    found = keys.where(F.col(key).isNotNull())
+    out = rows.join(found, probe == found[key], "left_anti")
+    if not null_aware:
+        return out
+    has_null = keys.where(F.col(key).isNull()).limit(1).count() > 0
+    return out.where(F.lit(False)) if has_null else out.where(probe.isNotNull())
+
+
+def unknown_categories(products: DataFrame, categories: DataFrame, null_aware: bool = False) -> DataFrame:
     """Raw products whose derived category id is not a lookup id (a NULL id hides nothing)."""
     rows = products.where(F.col("prd_key").isNotNull()).select(
         "prd_id", "prd_key", category_id("prd_key").alias("cat_id"))
-    ids = broadcast_if_small(categories.where(F.col("id").isNotNull()).select("id").distinct())
-    return rows.join(ids, rows["cat_id"] == ids["id"], "left_anti")
+    ids = broadcast_if_small(categories.select("id").distinct())
+    return _not_in(rows, rows["cat_id"], ids, "id", null_aware)
 
 
-def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
+def unsold_products(products: DataFrame, sales: DataFrame, null_aware: bool = False) -> DataFrame:
     """Raw products whose derived number matches no sales line (ignoring case, trailing spaces).
 
     The sales keys are reduced to their distinct values inside the map tasks
     before the shuffle, so a hot product costs nothing extra.
     """
     rows = products.select("prd_id", "prd_key", product_number("prd_key").alias("product_number"))
-    sold = sales.where(F.col("sls_prd_key").isNotNull()).select(match_key("sls_prd_key").alias("_k")).distinct()
-    return rows.join(sold, match_key(rows["product_number"]) == sold["_k"], "left_anti")
+    sold = sales.select(match_key("sls_prd_key").alias("_k")).distinct()
+    return _not_in(rows, match_key(rows["product_number"]), sold, "_k", null_aware)
 
 
 def bad_costs(products: DataFrame) -> DataFrame:
@@ -124,11 +149,17 @@ def inverted_intervals(products: DataFrame) -> DataFrame:
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt")
 
 
-def bad_int_dates(sales: DataFrame) -> DataFrame:
-    """Raw order lines with an integer date that is not positive or not eight digits long."""
+def bad_int_dates(sales: DataFrame, strict: bool = False) -> DataFrame:
+    """Raw order lines with an integer date that is not positive or not eight digits long.
+
+    ``strict=True`` also lists eight-digit values that are no real day (such as
+    day 40), which the silver load turns into NULL.
+    """
     cond = F.lit(False)
     for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
         cond = cond | (F.col(c) <= 0) | (F.length(F.col(c).cast("string")) != 8)
+        if strict:
+            cond = cond | (F.col(c).isNotNull() & parse_int_date(c).isNull())
     return sales.where(cond).select("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
@@ -172,10 +203,20 @@ def bronze_quality_suite(bronze: dict[str, DataFrame]) -> DataFrame:
 
 # ---- silver checks ----------------------------------------------------------
 
-def date_order_violations(sales: DataFrame) -> DataFrame:
-    """Cleansed order lines ordered after their ship or due date."""
-    o = F.col("sls_order_dt")
-    return sales.where((o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt"))).select(
+# (earlier, later) date pairs checked on cleansed order lines.
+DATE_ORDER_PAIRS = (("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt"))
+
+
+def date_order_violations(sales: DataFrame, pairs=DATE_ORDER_PAIRS) -> DataFrame:
+    """Cleansed order lines where an earlier date of a pair is after the later one.
+
+    The default pairs compare the order date with the ship and due dates; add
+    ``("sls_ship_dt", "sls_due_dt")`` to also require shipping before the due date.
+    """
+    cond = F.lit(False)
+    for first, later in pairs:
+        cond = cond | (F.col(first) > F.col(later))
+    return sales.where(cond).select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
