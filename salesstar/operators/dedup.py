@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesstar.session import require_checkpoint_dir
+from salesstar.session import require_checkpoint_dir, stage
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _ROW_BITS = 33
@@ -47,8 +47,9 @@ def rank_by_recency(df: DataFrame, keys: Sequence[str], newest_by: str, name: st
     large share of the rows (the NULL key, say) would stall.  Instead the rows
     are range-partitioned on (keys, newest first, row hash), which may split a
     group over several partitions; each row's position in its partition is
-    fixed by a checkpoint, and its rank is the number of the group's rows in
-    earlier partitions plus its position within the group's run in its own.
+    fixed by writing the partitioned rows to the shared checkpoint folder, and
+    its rank is the number of the group's rows in earlier partitions plus its
+    position within the group's run in its own.
     The per-(partition, group) counts have at most one row per partition for
     any group.
     """
@@ -64,8 +65,8 @@ def rank_by_recency(df: DataFrame, keys: Sequence[str], newest_by: str, name: st
         .withColumn("_part", F.shiftright(F.col("_pos"), _ROW_BITS))
         .withColumn("_local", F.col("_pos").bitwiseAND(F.lit(_ROW_MASK)))
         .drop("_tie", "_pos")
-        .checkpoint(eager=True)
     )
+    staged = stage(staged)
     runs = staged.groupBy("_part", *keys).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(

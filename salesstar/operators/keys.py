@@ -3,9 +3,9 @@
 ``row_number() OVER (ORDER BY ...)`` with no partition runs in one task, which
 does not survive a large dimension.  Here the rows are range-partitioned and
 sorted on the key order, each row records its position inside its partition,
-the partitioned rows are checkpointed so those positions are fixed even if an
-executor is lost, and the key is the row's position plus the number of rows in
-all earlier partitions.  Only one row per partition (the partition sizes)
+the partitioned rows are written to the shared checkpoint folder so those
+positions are fixed even if an executor is lost, and the key is the row's
+position plus the number of rows in all earlier partitions.  Only one row per partition (the partition sizes)
 is ever collected in one place, and it is broadcast back: its size is bounded
 by the partition count, not by the data.
 """
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesstar.session import require_checkpoint_dir
+from salesstar.session import require_checkpoint_dir, stage
 
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the row's index inside the partition in the lower 33 bits.
@@ -43,8 +43,8 @@ def assign_dense_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> Da
         .sortWithinPartitions(*ordering)
         .withColumn("_pos", F.monotonically_increasing_id())
         .drop("_tiebreak")
-        .checkpoint(eager=True)
     )
+    staged = stage(staged)
     part = F.shiftright(F.col("_pos"), _ROW_BITS)
     sizes = staged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

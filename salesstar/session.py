@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the warehouse relies on; cluster launchers may override any of them.
@@ -44,3 +46,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def stage(df):
+    """Write ``df`` to a fresh Parquet folder under the shared checkpoint folder and read it back.
+
+    This fixes values computed from partition positions (and cuts the lineage)
+    with a single write job; a retried task rewrites its own file, so the
+    staged values are the ones every later read sees.
+    """
+    spark = df.sparkSession
+    path = f"{require_checkpoint_dir(spark).rstrip('/')}/salesstar-staging/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
