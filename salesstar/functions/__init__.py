@@ -20,6 +20,7 @@ from salesstar.functions.cleanse import (
     repair_price,
     standardize,
     strip_prefix,
+    trim_columns,
 )
 from salesstar.functions.semantics import (
     as_of_date,
@@ -40,5 +41,5 @@ __all__ = [
     "bucketize", "category_id", "concat_text", "fill_default", "int_avg", "int_div",
     "map_codes", "match_key", "month_diff", "null_if_after", "parse_int_date",
     "percent_text", "prefer_source", "product_number", "remove_chars", "repair_amount",
-    "repair_price", "standardize", "strip_prefix", "trim_spaces", "year_diff",
+    "repair_price", "standardize", "strip_prefix", "trim_columns", "trim_spaces", "year_diff",
 ]

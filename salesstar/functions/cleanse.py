@@ -47,6 +47,11 @@ def standardize(c: ColumnOrName, mapping: Mapping[str, str], blank: str = NOT_AV
     return known.when(trimmed.isNull() | (trimmed == ""), F.lit(blank)).otherwise(trimmed)
 
 
+def trim_columns(df, cols):
+    """``df`` with the listed text columns trimmed of spaces at both ends."""
+    return df.select(*[F.trim(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def category_id(product_key: ColumnOrName) -> Column:
     """Characters 1-5 of a CRM product key with ``-`` turned into ``_``."""
     return F.translate(F.substring(_col(product_key), 1, 5), "-", "_")

@@ -169,10 +169,15 @@ def _amount_violation(s, q, p):
             | (s.cast("long") != q.cast("long") * p.cast("long")))
 
 
-def amount_violations(sales: DataFrame) -> DataFrame:
-    """Distinct raw (amount, quantity, price) that are missing, non-positive or inconsistent."""
-    return (sales.where(_amount_violation("sls_sales", "sls_quantity", "sls_price"))
-            .select("sls_sales", "sls_quantity", "sls_price").distinct())
+def amount_violations(sales: DataFrame, distinct: bool = True) -> DataFrame:
+    """(amount, quantity, price) that are missing, non-positive or inconsistent.
+
+    One row per distinct combination by default; ``distinct=False`` keeps one
+    row per offending line.
+    """
+    rows = (sales.where(_amount_violation("sls_sales", "sls_quantity", "sls_price"))
+            .select("sls_sales", "sls_quantity", "sls_price"))
+    return rows.distinct() if distinct else rows
 
 
 def repair_preview(sales: DataFrame) -> DataFrame:
@@ -298,9 +303,16 @@ def join_fanout(gold: Gold) -> DataFrame:
         dup(gold.products, "dim_products", "product_number"))
 
 
-def fact_orphans(gold: Gold) -> DataFrame:
-    """Fact rows that reference no customer or no product."""
-    return gold.sales.where(F.col("customer_key").isNull() | F.col("product_key").isNull()).select(
+def fact_orphans(gold: Gold, keys: tuple[str, ...] = ("customer_key", "product_key")) -> DataFrame:
+    """Fact rows that reference no dimension row for any of ``keys``.
+
+    The default tests both dimensions; ``keys=("product_key",)`` tests the
+    product alone.
+    """
+    cond = F.lit(False)
+    for k in keys:
+        cond = cond | F.col(k).isNull()
+    return gold.sales.where(cond).select(
         "order_number", "customer_key", "product_key", "order_date", "sales_amount")
 
 

@@ -5,14 +5,24 @@ from salesstar.sources.landing import (
     accepted_rows,
     file_counts,
     parse_lines,
+    read_csv_source,
     read_text_files,
     rejected_lines,
     source_table,
 )
-from salesstar.sources.tables import Audit, AuditRow, new_run_id, read_raw, read_raw_tables, write_table
+from salesstar.sources.tables import (
+    Audit,
+    AuditRow,
+    new_run_id,
+    read_raw,
+    read_raw_tables,
+    read_table,
+    write_table,
+    write_tables,
+)
 
 __all__ = [
     "Audit", "AuditRow", "SOURCE_FILES", "accepted_rows", "file_counts", "new_run_id",
-    "parse_lines", "read_raw", "read_raw_tables", "read_text_files", "rejected_lines",
-    "source_table", "write_table",
+    "parse_lines", "read_csv_source", "read_raw", "read_raw_tables", "read_table", "read_text_files",
+    "rejected_lines", "source_table", "write_table", "write_tables",
 ]

@@ -23,6 +23,12 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), BRONZE[name])
 
 
+def read_table(spark: SparkSession, name: str, cols: list[str] | None = None) -> DataFrame:
+    """A catalog table (such as ``gold.fact_sales``), whole or projected to ``cols``."""
+    df = spark.table(name)
+    return df.select(*cols) if cols else df
+
+
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All six raw extract tables of a delivery folder."""
     return {name: read_raw(spark, root, name) for name in BRONZE}

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from conftest import AS_OF, data_dir, rows_of
 from salesstar.plans import pipeline, quality
 from salesstar.schemas import CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES_DETAILS, ERP_PX_CAT_G1V2
 from salesstar.sources import accepted_rows
@@ -64,3 +64,28 @@ def test_csv_files_round_trip(spark, scratch):
         got = run.read("bronze", table)
         want = accepted_rows(lines, table, with_line_id=False)
         assert rows_of(got.collect()) == rows_of(want.collect()), table
+
+
+def test_generic_csv_source_and_catalog_inventory(spark, scratch):
+    # made-up extract lines for the test
+    folder = os.path.join(scratch, "generic")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "points.csv"), "w", newline="") as fh:
+        fh.write("id,day\r\n1,2024-02-29\r\n2,2023-02-29\r\nx,2024-01-01\r\n3,\r\n")
+    from pyspark.sql import types as T
+    from salesstar.sources import read_csv_source
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.DateType())])
+    rows, rejected = read_csv_source(spark, os.path.join(folder, "*.csv"), schema)
+    assert sorted((r.id, str(r.day)) for r in rows.collect()) == [(1, "2024-02-29"), (3, "None")]
+    assert sorted(r.line_no for r in rejected.collect()) == [3, 4]
+    pipeline.warehouse_refresh(spark, data_dir("sf0.001"), os.path.join(scratch, "inventory"), AS_OF)
+    inv = {(r.layer, r.table_name): r.row_count for r in pipeline.catalog_inventory(spark).collect()}
+    assert inv[("gold", "fact_sales")] == spark.table("gold.fact_sales").count()
+    assert len([k for k in inv if k[0] == "silver"]) == 6
+
+
+def test_non_distinct_amounts_and_product_orphans(spark):
+    sales = spark.createDataFrame([("SO1", "P", 1, 1, 1, 1, 5, 2, 2), ("SO2", "P", 1, 1, 1, 1, 5, 2, 2)],
+                                  CRM_SALES_DETAILS)
+    assert quality.amount_violations(sales).count() == 1
+    assert quality.amount_violations(sales, distinct=False).count() == 2
