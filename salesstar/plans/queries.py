@@ -19,7 +19,6 @@ from salesstar.plans import analytics, quality, reports
 from salesstar.plans import pipeline as _pipeline
 from salesstar.plans.warehouse import open_warehouse
 from salesstar.sources import accepted_rows, read_raw, rejected_lines
-from salesstar.sources.tables import table_path
 
 AsOf = _dt.date | str | None
 
@@ -37,7 +36,11 @@ def _bronze(spark, raw_dir):
 
 
 def _landing(spark, raw_dir):
-    return spark.read.parquet(table_path(raw_dir, "landing_lines"))
+    return open_warehouse(spark, raw_dir).landing
+
+
+def _raw(spark, raw_dir, name):
+    return open_warehouse(spark, raw_dir).bronze[name]
 
 
 # ---- loads ------------------------------------------------------------------
@@ -153,15 +156,15 @@ def fact_sales(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFra
 # ---- raw-table checks -------------------------------------------------------
 
 def dup_customer_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.dup_customer_ids(read_raw(spark, raw_dir, "crm_cust_info"))
+    return quality.dup_customer_ids(_raw(spark, raw_dir, "crm_cust_info"))
 
 
 def dup_product_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.dup_product_ids(read_raw(spark, raw_dir, "crm_prd_info"))
+    return quality.dup_product_ids(_raw(spark, raw_dir, "crm_prd_info"))
 
 
 def customer_recency_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.customer_recency_rank(read_raw(spark, raw_dir, "crm_cust_info"))
+    return quality.customer_recency_rank(_raw(spark, raw_dir, "crm_cust_info"))
 
 
 def padded_values(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -188,23 +191,23 @@ def unsold_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def bad_costs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.bad_costs(read_raw(spark, raw_dir, "crm_prd_info"))
+    return quality.bad_costs(_raw(spark, raw_dir, "crm_prd_info"))
 
 
 def inverted_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.inverted_intervals(read_raw(spark, raw_dir, "crm_prd_info"))
+    return quality.inverted_intervals(_raw(spark, raw_dir, "crm_prd_info"))
 
 
 def bad_int_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.bad_int_dates(read_raw(spark, raw_dir, "crm_sales_details"))
+    return quality.bad_int_dates(_raw(spark, raw_dir, "crm_sales_details"))
 
 
 def amount_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.amount_violations(read_raw(spark, raw_dir, "crm_sales_details"))
+    return quality.amount_violations(_raw(spark, raw_dir, "crm_sales_details"))
 
 
 def repair_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.repair_preview(read_raw(spark, raw_dir, "crm_sales_details"))
+    return quality.repair_preview(_raw(spark, raw_dir, "crm_sales_details"))
 
 
 def bronze_quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+from functools import cached_property
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from salesstar.plans.gold import Gold, build_dimensions, build_gold, fact_sales
 from salesstar.plans.silver import build_silver
 from salesstar.session import require_checkpoint_dir
 from salesstar.sources import read_raw_tables
-from salesstar.sources.tables import new_run_id
+from salesstar.sources.tables import new_run_id, table_path
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -51,12 +52,19 @@ class Warehouse:
         self._gold: Gold | None = None
         self._lock = threading.Lock()
 
-    @property
+    @cached_property
     def bronze(self) -> dict[str, DataFrame]:
+        """The raw tables as bronze, read once: later plans reuse their file listing and schema."""
         return read_raw_tables(self.spark, self.raw_dir)
 
-    @property
+    @cached_property
+    def landing(self) -> DataFrame:
+        """Landed CSV text lines of the delivery (``landing_lines``), read once."""
+        return self.spark.read.parquet(table_path(self.raw_dir, "landing_lines"))
+
+    @cached_property
     def silver(self) -> dict[str, DataFrame]:
+        """The six silver tables as lazy plans over ``bronze``."""
         return build_silver(self.bronze, self.as_of)
 
     def gold_lazy(self) -> Gold:
