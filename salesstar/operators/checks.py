@@ -59,13 +59,12 @@ def count_matching(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame
                          .alias("check_name", "violations"))
 
 
-def count_violations(checks: Mapping[str, DataFrame], count_distinct_of: Mapping[str, str] | None = None) -> DataFrame:
+def count_violations(checks: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: (check_name, violations), every check present even at zero.
 
     Each check is reduced to one row inside its own branch, so the union is a
     handful of rows however large the inputs are.
     """
-    count_distinct_of = count_distinct_of or {}
     rows = []
     for name, df in checks.items():
         rows.append(df.agg(F.count(F.lit(1)).alias("violations")).select(

@@ -104,7 +104,7 @@ _OPEN_LOCK = threading.Lock()
 
 def open_warehouse(spark: SparkSession, raw_dir: str, as_of: _dt.date | str | None = None) -> Warehouse:
     """The session's warehouse for ``raw_dir`` and ``as_of``, shared by the queries of a run."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), resolve_as_of(as_of))
+    key = (spark.conf.get("spark.app.id", None) or id(spark), raw_dir.rstrip("/"), resolve_as_of(as_of))
     with _OPEN_LOCK:
         wh = _OPEN.get(key)
         if wh is None:

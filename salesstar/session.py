@@ -32,20 +32,22 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
     Steps that must fix intermediate results, such as surrogate key assignment
     and default warehouse locations, write there.  It has to be a folder every
-    executor can reach, so it is never invented here.
+    executor can reach, so it is never invented here.  The session setting is
+    read first; a folder set with ``SparkContext.setCheckpointDir`` also counts.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: give the session a shared folder "
-            "for checkpoints before building the warehouse"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: give the session a shared folder "
+        "for checkpoints before building the warehouse"
+    )
 
 
 def stage(df):
