@@ -89,3 +89,23 @@ def test_non_distinct_amounts_and_product_orphans(spark):
                                   CRM_SALES_DETAILS)
     assert quality.amount_violations(sales).count() == 1
     assert quality.amount_violations(sales, distinct=False).count() == 2
+
+
+def test_large_file_lines_are_numbered_across_blocks(spark, scratch):
+    """A file read by several tasks still gets exact 1-based line numbers."""
+    from salesstar.sources import read_text_files
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder, exist_ok=True)
+    # made-up lines for the test, some ending with a carriage return
+    expected = [f"{i},row-{i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 20001)]
+    with open(os.path.join(folder, "sales_details_7.csv"), "w", newline="") as fh:
+        fh.write("\n".join(expected) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        assert spark.read.text(os.path.join(folder, "*.csv")).rdd.getNumPartitions() > 1
+        lines = read_text_files(spark, os.path.join(folder, "*.csv"))
+        got = sorted((r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(expected, start=1))
