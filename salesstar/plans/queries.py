@@ -388,11 +388,11 @@ def silver_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = No
 
 def monthly_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw order lines into per-month totals kept current in a written table."""
-    from salesstar.streaming import read_sales_stream, stream_monthly_sales
+    from salesstar.streaming import read_monthly_sales, read_sales_stream, stream_monthly_sales
     folder = _stream_folder(spark, root)
     stream = read_sales_stream(spark, raw_dir, "crm_sales_details.parquet")
     stream_monthly_sales(stream, f"{folder}/monthly_sales", f"{folder}/_checkpoints/monthly_sales").awaitTermination()
-    return spark.read.parquet(f"{folder}/monthly_sales")
+    return read_monthly_sales(spark, f"{folder}/monthly_sales")
 
 
 def load_audit(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:

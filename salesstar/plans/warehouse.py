@@ -81,14 +81,14 @@ class Warehouse:
                 silver = self.silver
                 customers, products = build_dimensions(silver)
                 with ThreadPoolExecutor(max_workers=2) as pool:
-                    done = [pool.submit(df.write.mode("overwrite").parquet, f"{folder}/{name}")
+                    done = [pool.submit(df.write.parquet, f"{folder}/{name}")
                             for name, df in (("dim_customers", customers), ("dim_products", products))]
                 for d in done:
                     d.result()
                 # the fact joins the dimensions as written, so its keys are exactly theirs
                 sales = fact_sales(silver["silver_sales"], self.spark.read.parquet(f"{folder}/dim_products"),
                                    self.spark.read.parquet(f"{folder}/dim_customers"))
-                sales.write.mode("overwrite").parquet(f"{folder}/fact_sales")
+                sales.write.parquet(f"{folder}/fact_sales")
                 read = self.spark.read.parquet
                 self._gold = Gold(
                     customers=read(f"{folder}/dim_customers"),

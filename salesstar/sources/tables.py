@@ -69,10 +69,12 @@ class Audit:
 
 def write_table(df: DataFrame, path: str, audit: Audit, layer: str, name: str,
                 rejected: int | None = None) -> AuditRow:
-    """Overwrite the table at ``path`` with ``df`` and record the write in ``audit``.
+    """Write ``df`` as a new table at ``path`` and record the write in ``audit``.
 
-    The row count is observed during the write itself, so no extra pass over
-    the data is made.  A failure is recorded, then raised.
+    Tables go to fresh run folders, so nothing existing is replaced; a path
+    that already holds data is an error.  The row count is observed during the
+    write itself, so no extra pass over the data is made.  A failure is
+    recorded, then raised.
     """
     row = AuditRow(layer, name, rejected_rows=rejected)
     audit.rows.append(row)
@@ -104,7 +106,7 @@ def _write(df: DataFrame, path: str, row: AuditRow) -> AuditRow:
     obs = Observation(f"{row.layer}_{row.table_name}_{uuid.uuid4().hex[:6]}")
     started = time.monotonic()
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         row.rows = int(obs.get["rows"])
         row.status = "ok"
     except Exception as exc:

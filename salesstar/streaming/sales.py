@@ -8,16 +8,20 @@ projection:
   file sink records every committed batch in the table's metadata log, so a
   restart from the checkpoint neither loses nor repeats a line.
 * ``stream_monthly_sales`` keeps per-month totals in the streaming state store
-  and, after every batch, rewrites a small result table with the totals of all
-  months.  Lines are counted however late they arrive (even back-dated ones),
-  so no watermark drops them; the state holds one row per calendar month, a
-  bound set by the calendar rather than by the data.  Rewriting the complete
-  result per batch is idempotent, so a batch replayed after a restart does not
-  double count.
+  and, after every batch, writes the totals of all months (one row per month)
+  as a new version of the result table: ``<table>/batch=<id>/attempt=<uuid>``.
+  ``read_monthly_sales`` returns the newest committed version.  Lines are
+  counted however late they arrive (even back-dated ones), so no watermark
+  drops them; the state holds one row per calendar month, a bound set by the
+  calendar rather than by the data.  A batch replayed after a restart writes
+  the same totals again under a new attempt, so nothing is double counted and
+  nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,15 +73,31 @@ def stream_monthly_sales(stream: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep the Parquet table at ``table_path`` holding current totals of every month."""
 
-    def replace_result(batch: DataFrame, batch_id: int) -> None:
-        # the complete result is one row per month; overwrite makes replays harmless
-        batch.write.mode("overwrite").parquet(table_path)
+    def write_version(batch: DataFrame, batch_id: int) -> None:
+        # the complete result is one row per month, written as a new version
+        batch.write.parquet(f"{table_path}/batch={batch_id:012d}/attempt=a{uuid.uuid4().hex}")
 
     writer = (
         monthly_totals(cleansed_lines(stream)).writeStream
         .outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace_result)
+        .foreachBatch(write_version)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_monthly_sales(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest committed monthly totals written by ``stream_monthly_sales``.
+
+    Versions are folders per batch and attempt; uncommitted attempts hold only
+    hidden temporary files, which readers skip.  Two attempts of one batch hold
+    the same totals, so either is the answer.
+    """
+    versions = spark.read.parquet(table_path)
+    newest = versions.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return versions.drop("batch", "attempt")
+    of_batch = versions.where(F.col("batch") == newest)
+    attempt = of_batch.agg(F.min("attempt")).first()[0]
+    return of_batch.where(F.col("attempt") == attempt).drop("batch", "attempt")

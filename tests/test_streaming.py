@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from conftest import data_dir, rows_of
 from salesstar.plans.silver import silver_sales
 from salesstar.sources import read_raw
-from salesstar.streaming import monthly_totals, read_sales_stream, stream_monthly_sales, stream_silver_sales
+from salesstar.streaming import (
+    monthly_totals,
+    read_monthly_sales,
+    read_sales_stream,
+    stream_monthly_sales,
+    stream_silver_sales,
+)
 
 
 def _split_into_files(spark, scratch, name, parts):
@@ -60,6 +66,8 @@ def test_monthly_stream_counts_every_line_once(spark, scratch):
     stream_monthly_sales(read_sales_stream(spark, live, max_files_per_trigger=1), out, ckpt).awaitTermination()
     stream_monthly_sales(read_sales_stream(spark, live), out, ckpt).awaitTermination()
     expected = monthly_totals(silver_sales(raw))
-    assert rows_of(spark.read.parquet(out).collect()) == rows_of(expected.collect())
+    result = read_monthly_sales(spark, out)
+    assert result.columns == ["order_month", "total_sales", "total_quantity", "order_lines"]
+    assert rows_of(result.collect()) == rows_of(expected.collect())
     # back-dated lines from years before the others are included
-    assert spark.read.parquet(out).agg(F.min("order_month")).first()[0].year < 2019
+    assert result.agg(F.min("order_month")).first()[0].year < 2019
