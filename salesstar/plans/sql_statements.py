@@ -17,7 +17,7 @@ def _read(name: str) -> str:
     return (_SQL / f"{name}.sql").read_text()
 
 
-def reference_sql(as_of: str) -> dict[str, str]:
+def query_sql(as_of: str) -> dict[str, str]:
     """Query name -> SQL text, with the reference date filled in."""
     out = {}
     for entry in sorted(_SQL.iterdir(), key=lambda p: p.name):

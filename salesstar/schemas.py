@@ -1,7 +1,7 @@
 """Declared schemas of the warehouse tables.
 
 Bronze tables bind extract fields by position, so the order of the fields in
-each schema is part of the contract with the source systems.
+each schema is part of the extract format the source systems deliver.
 """
 
 from __future__ import annotations

@@ -13,9 +13,9 @@ import pytest
 
 from conftest import AS_OF, data_dir, duckdb_over, rows_of
 from salesstar.plans import queries
-from salesstar.plans.reference_sql import reference_sql
+from salesstar.plans.sql_statements import query_sql
 
-SQL = reference_sql(AS_OF)
+SQL = query_sql(AS_OF)
 
 
 # sf0.01 is a regular delivery; "odd" adds NULLs, repeated rows and repeated keys.

@@ -19,7 +19,7 @@ from salesstar.streaming import (
 
 
 def _split_into_files(spark, scratch, name, parts):
-    """The order lines of sf0.01 written as ``parts`` files, plus the batch reference."""
+    """The order lines of sf0.01 written as ``parts`` files; also returns the raw table."""
     raw = read_raw(spark, data_dir("sf0.01"), "crm_sales_details")
     folder = os.path.join(scratch, name, "landing")
     chunks = raw.withColumn("_part", F.pmod(F.xxhash64(*raw.columns), F.lit(parts)))
