@@ -15,8 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesstar.functions import as_of_date, bucketize, int_avg, int_div, month_diff, percent_text, year_diff
-from salesstar.operators import top_n
+from salesstar.functions import as_of_date, bucketize, int_avg, int_div, month_diff, year_diff
+from salesstar.operators import compare_periods, share_of_total, top_n
 from salesstar.plans.gold import Gold
 
 
@@ -314,32 +314,34 @@ def product_year_over_year(gold: Gold) -> DataFrame:
         per_key_year.join(gold.products.select("product_key", "product_name"), "product_key", "left")
         .groupBy("order_year", "product_name").agg(F.sum("_sales").alias("current_sales"))
     )
-    by_product = Window.partitionBy("product_name")
-    by_year = by_product.orderBy("order_year")
-    avg_sales = int_div(F.sum("current_sales").over(by_product), F.count("current_sales").over(by_product))
-    previous = F.lag("current_sales").over(by_year)
-    out = yearly.select("order_year", "product_name", "current_sales",
-                        avg_sales.alias("avg_sales"), previous.alias("previous_year_sales"))
-    diff_avg = F.col("current_sales") - F.col("avg_sales")
-    diff_py = F.col("current_sales") - F.col("previous_year_sales")
-    return out.select(
-        "order_year", "product_name", "current_sales", "avg_sales",
-        diff_avg.alias("diff_avg"),
-        F.when(diff_avg > 0, "above avg").when(diff_avg < 0, "below avg").otherwise("avgPrice").alias("avg_change"),
-        "previous_year_sales",
-        diff_py.alias("diff_py_year_sales"),
-        F.when(diff_py > 0, "increasing").when(diff_py < 0, "decreasing").otherwise("No change")
-        .alias("year_sale_change"),
+    return compare_periods(yearly, "product_name", "order_year")
+
+
+def category_year_over_year(gold: Gold) -> DataFrame:
+    """Each category's yearly sales against its own mean and its previous year with sales."""
+    per_key_year = _dated(gold).groupBy("product_key", F.year("order_date").cast("int").alias("order_year")).agg(
+        _sum_long("sales_amount").alias("_sales"))
+    yearly = (
+        per_key_year.join(gold.products.select("product_key", "category"), "product_key", "left")
+        .groupBy("order_year", "category").agg(F.sum("_sales").alias("current_sales"))
     )
+    return compare_periods(yearly, "category", "order_year")
 
 
 def category_share(gold: Gold) -> DataFrame:
     """Each category's sales and its share of all sales as text such as ``12.34%``."""
     per_cat = revenue_by_category(gold).withColumnRenamed("total_revenue", "total_sales")
-    # one row per category: the grand-total window sees only the categories
-    total = F.sum("total_sales").over(Window.partitionBy())
-    return per_cat.select("category", "total_sales",
-                          percent_text("total_sales", total).alias("percentage_of_total_sales"))
+    return share_of_total(per_cat, "category", "total_sales", "percentage_of_total_sales")
+
+
+def country_sales_share(gold: Gold) -> DataFrame:
+    """Each customer country's sales and its share of all sales; unmatched lines form the NULL country."""
+    per_key = _sales_by_customer_key(gold)
+    per_country = (
+        per_key.join(gold.customers.select("customer_key", "country"), "customer_key", "left")
+        .groupBy("country").agg(F.sum("_sales").alias("total_sales"))
+    )
+    return share_of_total(per_country, "country", "total_sales", "percentage_of_total_sales")
 
 
 # ---- customer segmentation --------------------------------------------------

@@ -349,6 +349,14 @@ def product_year_over_year(spark: SparkSession, raw_dir: str, as_of: AsOf = None
     return analytics.product_year_over_year(_gold(spark, raw_dir, as_of))
 
 
+def category_year_over_year(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    return analytics.category_year_over_year(_gold(spark, raw_dir, as_of))
+
+
+def country_sales_share(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    return analytics.country_sales_share(_gold(spark, raw_dir, as_of))
+
+
 def category_share(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
     return analytics.category_share(_gold(spark, raw_dir, as_of))
 

@@ -1,0 +1,8 @@
+-- uses model
+, yearly AS (SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS current_sales FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key WHERE f.order_date IS NOT NULL GROUP BY 1, 2),
+w2 AS (SELECT *, CAST(sum(current_sales) OVER (PARTITION BY category) // count(current_sales) OVER (PARTITION BY category) AS BIGINT) AS avg_sales, lag(current_sales) OVER (PARTITION BY category ORDER BY order_year) AS previous_year_sales FROM yearly)
+SELECT order_year, category, current_sales, avg_sales, current_sales - avg_sales AS diff_avg,
+  CASE WHEN current_sales - avg_sales > 0 THEN 'above avg' WHEN current_sales - avg_sales < 0 THEN 'below avg' ELSE 'avgPrice' END AS avg_change,
+  previous_year_sales, current_sales - previous_year_sales AS diff_py_year_sales,
+  CASE WHEN current_sales - previous_year_sales > 0 THEN 'increasing' WHEN current_sales - previous_year_sales < 0 THEN 'decreasing' ELSE 'No change' END AS year_sale_change
+FROM w2

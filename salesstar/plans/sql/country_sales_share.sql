@@ -1,0 +1,3 @@
+-- uses model
+, per_country AS (SELECT c.country, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY c.country)
+SELECT country, total_sales, format('{:,.2f}', round(CAST(total_sales AS DECIMAL(38,4)) * 100 / sum(total_sales) OVER (), 2)) || '%' AS percentage_of_total_sales FROM per_country
