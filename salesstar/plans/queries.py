@@ -84,7 +84,7 @@ def gold_build(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str
     run = _pipeline.Run(spark, root, as_of)
     try:
         silver = _pipeline.load_silver(run, _bronze(spark, raw_dir))
-        _pipeline.build_gold_layer(run, silver)
+        _pipeline.share_gold(spark, raw_dir, run, _pipeline.build_gold_layer(run, silver))
     finally:
         run.save_audit()
     return _pipeline.layer_rows(run, "gold")

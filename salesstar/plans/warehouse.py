@@ -71,6 +71,12 @@ class Warehouse:
         """Gold built from silver without writing it (dimension keys are still fixed)."""
         return build_gold(self.silver)
 
+    def adopt_gold(self, gold: Gold) -> None:
+        """Use gold tables already built and written from this delivery and date (by a refresh run)."""
+        with self._lock:
+            if self._gold is None:
+                self._gold = gold
+
     @property
     def gold(self) -> Gold:
         """Gold tables read from this run's materialised copy, built on first use."""
