@@ -116,264 +116,326 @@ def column_profile(spark: SparkSession, raw_dir: str, table: str = "dim_customer
 # ---- silver -----------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed customers: newest record per id, trimmed names, spelled-out status and gender."""
     return _silver(spark, raw_dir)["silver_customers"]
 
 
 def silver_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed product versions: split key, filled cost, spelled-out line, derived end dates."""
     return _silver(spark, raw_dir)["silver_products"]
 
 
 def silver_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed order lines: parsed dates, repaired amounts and prices; every line kept."""
     return _silver(spark, raw_dir)["silver_sales"]
 
 
 def silver_demographics(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cleansed demographics: key prefix removed, future birth dates nulled, gender spelled out."""
     return _silver(spark, raw_dir, as_of)["silver_demographics"]
 
 
 def silver_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed locations: dashes removed from keys, country codes and blanks standardised."""
     return _silver(spark, raw_dir)["silver_locations"]
 
 
 def silver_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product categories, copied unchanged."""
     return _silver(spark, raw_dir)["silver_categories"]
 
 
 # ---- gold tables ------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Customer dimension with enriched attributes, reconciled gender and a dense key."""
     return _gold(spark, raw_dir, as_of).customers
 
 
 def dim_products(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Product dimension of current versions with their category and a dense key."""
     return _gold(spark, raw_dir, as_of).products
 
 
 def fact_sales(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales fact: every cleansed order line with its product and customer keys."""
     return _gold(spark, raw_dir, as_of).sales
 
 
 # ---- raw-table checks -------------------------------------------------------
 
 def dup_customer_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw customer ids on several rows, and the NULL id."""
     return quality.dup_customer_ids(_raw(spark, raw_dir, "crm_cust_info"))
 
 
 def dup_product_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw product version ids on several rows, and the NULL id."""
     return quality.dup_product_ids(_raw(spark, raw_dir, "crm_prd_info"))
 
 
 def customer_recency_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw customer row with its recency rank within its customer id."""
     return quality.customer_recency_rank(_raw(spark, raw_dir, "crm_cust_info"))
 
 
 def padded_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct raw name and category values with leading or trailing spaces."""
     return quality.padded_values(_bronze(spark, raw_dir))
 
 
 def value_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct raw values of the coded columns with how often each occurs."""
     return quality.value_domains(_bronze(spark, raw_dir))
 
 
 def mapping_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How raw ERP gender and country values map to their cleansed labels."""
     b = _bronze(spark, raw_dir)
     return quality.mapping_preview(b["erp_cust_az12"], b["erp_loc_a101"])
 
 
 def unknown_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw products whose category id is missing from the category lookup."""
     b = _bronze(spark, raw_dir)
     return quality.unknown_categories(b["crm_prd_info"], b["erp_px_cat_g1v2"])
 
 
 def unsold_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw products whose product number never occurs in the sales lines."""
     b = _bronze(spark, raw_dir)
     return quality.unsold_products(b["crm_prd_info"], b["crm_sales_details"])
 
 
 def bad_costs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw product versions with a missing or negative cost."""
     return quality.bad_costs(_raw(spark, raw_dir, "crm_prd_info"))
 
 
 def inverted_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw product versions whose exported end precedes their start."""
     return quality.inverted_intervals(_raw(spark, raw_dir, "crm_prd_info"))
 
 
 def bad_int_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw order lines with an integer date that is not positive or not eight digits."""
     return quality.bad_int_dates(_raw(spark, raw_dir, "crm_sales_details"))
 
 
 def amount_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct raw amount, quantity and price combinations that are missing or inconsistent."""
     return quality.amount_violations(_raw(spark, raw_dir, "crm_sales_details"))
 
 
 def repair_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each violating raw amount, quantity and price with its repaired amount and price."""
     return quality.repair_preview(_raw(spark, raw_dir, "crm_sales_details"))
 
 
 def bronze_quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Offending rows per pre-load check on the raw tables."""
     return quality.bronze_quality_suite(_bronze(spark, raw_dir))
 
 
 # ---- silver checks ----------------------------------------------------------
 
 def date_order_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed order lines ordered after their ship or due date."""
     return quality.date_order_violations(_silver(spark, raw_dir)["silver_sales"])
 
 
 def leftover_prefix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed demographic keys that still carry the ERP prefix."""
     return quality.leftover_prefix(_silver(spark, raw_dir)["silver_demographics"])
 
 
 def birth_date_out_of_range(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cleansed birth dates before 1924 or after the reference date."""
     return quality.birth_date_out_of_range(_silver(spark, raw_dir, as_of)["silver_demographics"], as_of)
 
 
 def gender_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How CRM and ERP genders combine into the resolved gender."""
     s = _silver(spark, raw_dir)
     return quality.gender_conflicts(s["silver_customers"], s["silver_demographics"])
 
 
 def silver_quality_suite(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Violations per post-load check on the silver tables."""
     return quality.silver_quality_suite(_silver(spark, raw_dir, as_of), as_of)
 
 
 # ---- gold checks ------------------------------------------------------------
 
 def surrogate_key_duplicates(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Surrogate keys repeated in a dimension (none in a correct build)."""
     return quality.surrogate_key_duplicates(_gold(spark, raw_dir, as_of))
 
 
 def join_fanout(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Customer ids and product numbers repeated by the dimension joins."""
     return quality.join_fanout(_gold(spark, raw_dir, as_of))
 
 
 def fact_orphans(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Fact rows without a customer or without a product."""
     return quality.fact_orphans(_gold(spark, raw_dir, as_of))
 
 
 def gold_quality_suite(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Violations per gold check: repeated keys, fan-out, orphan fact rows."""
     return quality.gold_quality_suite(_gold(spark, raw_dir, as_of))
 
 
 # ---- analysis over gold -----------------------------------------------------
 
 def countries(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct customer countries."""
     return analytics.countries(_gold(spark, raw_dir, as_of))
 
 
 def product_hierarchy(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct category, subcategory and product name of current products."""
     return analytics.product_hierarchy(_gold(spark, raw_dir, as_of))
 
 
 def order_date_range(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """First and last order dates and the calendar years between them."""
     return analytics.order_date_range(_gold(spark, raw_dir, as_of))
 
 
 def customer_age_range(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Oldest and youngest birth dates and the ages they give at the reference date."""
     return analytics.customer_age_range(_gold(spark, raw_dir, as_of), as_of)
 
 
 def headline_measures(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One row of business totals: sales, quantity, price, orders, products, customers."""
     return analytics.headline_measures(_gold(spark, raw_dir, as_of))
 
 
 def kpi_summary(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Key measures as name and value rows for a report."""
     return analytics.kpi_summary(_gold(spark, raw_dir, as_of))
 
 
 def customers_by_country(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Customers per country."""
     return analytics.customers_by_country(_gold(spark, raw_dir, as_of))
 
 
 def customers_by_gender(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Customers per resolved gender."""
     return analytics.customers_by_gender(_gold(spark, raw_dir, as_of))
 
 
 def products_by_category(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Current products per category."""
     return analytics.products_by_category(_gold(spark, raw_dir, as_of))
 
 
 def avg_cost_by_category(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Truncated mean cost of current products per category."""
     return analytics.avg_cost_by_category(_gold(spark, raw_dir, as_of))
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales per product category."""
     return analytics.revenue_by_category(_gold(spark, raw_dir, as_of))
 
 
 def revenue_by_customer(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales per customer with the customer's names."""
     return analytics.revenue_by_customer(_gold(spark, raw_dir, as_of))
 
 
 def quantity_by_country(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Units sold per customer country."""
     return analytics.quantity_by_country(_gold(spark, raw_dir, as_of))
 
 
 def top_products(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The five product names with the highest sales."""
     return analytics.top_products(_gold(spark, raw_dir, as_of))
 
 
 def bottom_products(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The five sold product names with the lowest sales."""
     return analytics.bottom_products(_gold(spark, raw_dir, as_of))
 
 
 def top_customers(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The ten customers with the highest sales."""
     return analytics.top_customers(_gold(spark, raw_dir, as_of))
 
 
 def least_active_customers(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The three ordering customers with the fewest orders."""
     return analytics.least_active_customers(_gold(spark, raw_dir, as_of))
 
 
 def sales_by_year(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales, distinct customers and quantity per order year."""
     return analytics.sales_by_year(_gold(spark, raw_dir, as_of))
 
 
 def sales_by_calendar_month(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales, distinct customers and quantity per month number, all years pooled."""
     return analytics.sales_by_calendar_month(_gold(spark, raw_dir, as_of))
 
 
 def sales_by_year_month(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales, distinct customers and quantity per year and month, labelled like 2020-Jan."""
     return analytics.sales_by_year_month(_gold(spark, raw_dir, as_of))
 
 
 def monthly_running_sales(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Monthly sales with a running total."""
     return analytics.monthly_running_sales(_gold(spark, raw_dir, as_of))
 
 
 def yearly_running_sales(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Yearly sales with a running total and a cumulative mean of yearly prices."""
     return analytics.yearly_running_sales(_gold(spark, raw_dir, as_of))
 
 
 def product_year_over_year(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each product's yearly sales against its mean and its previous year."""
     return analytics.product_year_over_year(_gold(spark, raw_dir, as_of))
 
 
 def category_year_over_year(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each category's yearly sales against its mean and its previous year."""
     return analytics.category_year_over_year(_gold(spark, raw_dir, as_of))
 
 
 def country_sales_share(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each customer country's sales and its share of all sales."""
     return analytics.country_sales_share(_gold(spark, raw_dir, as_of))
 
 
 def category_share(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each category's sales and its share of all sales."""
     return analytics.category_share(_gold(spark, raw_dir, as_of))
 
 
 def product_cost_segments(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Current products per cost band."""
     return analytics.product_cost_segments(_gold(spark, raw_dir, as_of))
 
 
 def customer_segments(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Ordering customers per spending and lifespan segment."""
     return analytics.customer_segments(_gold(spark, raw_dir, as_of))
 
 
 def report_customers(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One report row per customer with dated sales."""
     return reports.report_customers(_gold(spark, raw_dir, as_of), as_of)
 
 
 def report_products(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One report row per product with dated sales."""
     return reports.report_products(_gold(spark, raw_dir, as_of), as_of)
 
 
