@@ -27,6 +27,7 @@ def _query_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the command and return the exit status."""
     parser = argparse.ArgumentParser(prog="salesstar", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="load bronze, silver and gold and print the audit")

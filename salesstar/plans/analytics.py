@@ -37,14 +37,17 @@ def product_hierarchy(gold: Gold) -> DataFrame:
 
 
 def customers_by_country(gold: Gold) -> DataFrame:
+    """Customers per country, NULL being one group."""
     return gold.customers.groupBy("country").agg(F.count(F.lit(1)).alias("total_customers"))
 
 
 def customers_by_gender(gold: Gold) -> DataFrame:
+    """Customers per resolved gender."""
     return gold.customers.groupBy("gender").agg(F.count(F.lit(1)).alias("total_customers"))
 
 
 def products_by_category(gold: Gold) -> DataFrame:
+    """Current products per category, NULL being one group."""
     return gold.products.groupBy("category").agg(F.count(F.lit(1)).alias("total_products"))
 
 
@@ -270,6 +273,7 @@ def _period_measures(gold: Gold, period) -> DataFrame:
 
 
 def sales_by_year(gold: Gold) -> DataFrame:
+    """Measures per order year over dated lines."""
     return _period_measures(gold, F.year("order_date").cast("int").alias("order_year"))
 
 

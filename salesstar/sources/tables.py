@@ -15,6 +15,7 @@ from salesstar.schemas import BRONZE, conform
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a raw extract table in a delivery folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -41,6 +42,8 @@ def new_run_id() -> str:
 
 @dataclass
 class AuditRow:
+    """What one table write did: rows, rejected rows, seconds, status and error."""
+
     layer: str
     table_name: str
     rows: int | None = None
@@ -58,6 +61,7 @@ class Audit:
     rows: list[AuditRow] = field(default_factory=list)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
+        """The audit as a DataFrame, one row per table write in order."""
         data = [(i + 1, r.layer, r.table_name, r.rows, r.rejected_rows, r.seconds, r.status, r.error)
                 for i, r in enumerate(self.rows)]
         return spark.createDataFrame(
