@@ -447,20 +447,31 @@ def _stream_folder(spark: SparkSession, root: str | None) -> str:
     return f"{(root or default_root(spark)).rstrip('/')}/{new_run_id()}/stream"
 
 
+def _sales_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw order lines as a stream, whether stored as one Parquet file or a folder of them."""
+    from salesstar.sources.tables import table_path
+    from salesstar.streaming import read_sales_stream
+    path = table_path(raw_dir, "crm_sales_details")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/crm_sales_details.parquet"):
+        return read_sales_stream(spark, raw_dir, "crm_sales_details.parquet")
+    return read_sales_stream(spark, path)
+
+
 def silver_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw order lines through the silver sales rules into an appended table."""
-    from salesstar.streaming import read_sales_stream, stream_silver_sales
+    from salesstar.streaming import stream_silver_sales
     folder = _stream_folder(spark, root)
-    stream = read_sales_stream(spark, raw_dir, "crm_sales_details.parquet")
+    stream = _sales_stream(spark, raw_dir)
     stream_silver_sales(stream, f"{folder}/silver_sales", f"{folder}/_checkpoints/silver_sales").awaitTermination()
     return spark.read.parquet(f"{folder}/silver_sales")
 
 
 def monthly_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw order lines into per-month totals kept current in a written table."""
-    from salesstar.streaming import read_monthly_sales, read_sales_stream, stream_monthly_sales
+    from salesstar.streaming import read_monthly_sales, stream_monthly_sales
     folder = _stream_folder(spark, root)
-    stream = read_sales_stream(spark, raw_dir, "crm_sales_details.parquet")
+    stream = _sales_stream(spark, raw_dir)
     stream_monthly_sales(stream, f"{folder}/monthly_sales", f"{folder}/_checkpoints/monthly_sales").awaitTermination()
     return read_monthly_sales(spark, f"{folder}/monthly_sales")
 

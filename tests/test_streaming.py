@@ -71,3 +71,13 @@ def test_monthly_stream_counts_every_line_once(spark, scratch):
     assert rows_of(result.collect()) == rows_of(expected.collect())
     # back-dated lines from years before the others are included
     assert result.agg(F.min("order_month")).first()[0].year < 2019
+
+
+def test_stream_queries_accept_a_table_folder(spark, scratch):
+    """A delivery whose sales table is a folder of part files streams the same lines."""
+    from salesstar.plans import queries
+    raw = read_raw(spark, data_dir("sf0.001"), "crm_sales_details")
+    delivery = os.path.join(scratch, "folder_delivery")
+    raw.repartition(3).write.parquet(os.path.join(delivery, "crm_sales_details.parquet"))
+    got = queries.silver_sales_stream(spark, delivery, root=os.path.join(scratch, "folder_stream"))
+    assert rows_of(got.collect()) == rows_of(silver_sales(raw).collect())
