@@ -24,11 +24,13 @@ spark = (SparkSession.builder.master("local[4,3]").config("spark.ui.enabled", "f
 spark.sparkContext.setLogLevel("OFF")
 from salesstar.operators import assign_dense_key
 
+MARKER = sys.argv[3]
+
 
 def fail_once(batches):
     ctx = TaskContext.get()
     if ctx.partitionId() == 1 and ctx.attemptNumber() == 0:
-        open(sys.argv[3], "w").close()
+        open(MARKER, "w").close()
         raise RuntimeError("made-up task failure for the test")
     yield from batches
 
