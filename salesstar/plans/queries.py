@@ -49,7 +49,8 @@ def bronze_load(spark: SparkSession, raw_dir: str, root: str | None = None) -> D
     """Load the landed CSV extracts into bronze; per file: table, rows loaded and rejected."""
     run = _pipeline.Run(spark, root)
     try:
-        return _pipeline.load_bronze_from_landing(run, _landing(spark, raw_dir))
+        with run.step("bronze"):
+            return _pipeline.load_bronze_from_landing(run, _landing(spark, raw_dir))
     finally:
         run.save_audit()
 
@@ -73,7 +74,8 @@ def silver_load(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str
     """Write all six silver tables from the raw tables; rows written per table."""
     run = _pipeline.Run(spark, root, as_of)
     try:
-        _pipeline.load_silver(run, _bronze(spark, raw_dir))
+        with run.step("silver"):
+            _pipeline.load_silver(run, _bronze(spark, raw_dir))
     finally:
         run.save_audit()
     return _pipeline.layer_rows(run, "silver")
@@ -83,8 +85,10 @@ def gold_build(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str
     """Write and publish the gold star schema from silver; rows per gold table."""
     run = _pipeline.Run(spark, root, as_of)
     try:
-        silver = _pipeline.load_silver(run, _bronze(spark, raw_dir))
-        _pipeline.share_gold(spark, raw_dir, run, _pipeline.build_gold_layer(run, silver))
+        with run.step("silver"):
+            silver = _pipeline.load_silver(run, _bronze(spark, raw_dir))
+        with run.step("gold"):
+            _pipeline.share_gold(spark, raw_dir, run, _pipeline.build_gold_layer(run, silver))
     finally:
         run.save_audit()
     return _pipeline.layer_rows(run, "gold")
@@ -480,8 +484,12 @@ def load_audit(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str
     """Run a full refresh and return its complete audit, durations and errors included."""
     run = _pipeline.Run(spark, root, as_of)
     try:
-        bronze = _pipeline.load_bronze(run, raw_dir)
-        _pipeline.build_gold_layer(run, _pipeline.load_silver(run, bronze))
+        with run.step("bronze"):
+            bronze = _pipeline.load_bronze(run, raw_dir)
+        with run.step("silver"):
+            silver = _pipeline.load_silver(run, bronze)
+        with run.step("gold"):
+            _pipeline.share_gold(spark, raw_dir, run, _pipeline.build_gold_layer(run, silver))
     finally:
         audit = run.save_audit()
     return audit
