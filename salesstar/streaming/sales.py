@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from salesstar.plans.silver import silver_sales
 from salesstar.schemas import CRM_SALES_DETAILS
 
+# Columns of the monthly totals table.
+MONTHLY_SCHEMA = "order_month date, total_sales bigint, total_quantity bigint, order_lines bigint"
+
 
 def read_sales_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,7 +98,11 @@ def read_monthly_sales(spark: SparkSession, table_path: str) -> DataFrame:
     hidden temporary files, which readers skip.  Two attempts of one batch hold
     the same totals, so either is the answer.
     """
-    versions = spark.read.parquet(table_path)
+    try:
+        versions = spark.read.parquet(table_path)
+    except AnalysisException:
+        # no batch has been written yet: no lines, no months
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
     newest = versions.agg(F.max("batch")).first()[0]
     if newest is None:
         return versions.drop("batch", "attempt")

@@ -81,3 +81,9 @@ def test_stream_queries_accept_a_table_folder(spark, scratch):
     raw.repartition(3).write.parquet(os.path.join(delivery, "crm_sales_details.parquet"))
     got = queries.silver_sales_stream(spark, delivery, root=os.path.join(scratch, "folder_stream"))
     assert rows_of(got.collect()) == rows_of(silver_sales(raw).collect())
+
+
+def test_monthly_totals_before_any_batch(spark, scratch):
+    result = read_monthly_sales(spark, os.path.join(scratch, "never-written"))
+    assert result.count() == 0
+    assert result.columns == ["order_month", "total_sales", "total_quantity", "order_lines"]
