@@ -160,8 +160,11 @@ def verified_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return pair_blocks(sets, ["group"], "digest", BLOCK_ROWS).groupBy("group", "_left", "_right").applyInPandas(compare, "a long, b long")
 
 
-def group_near_copies(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with ``n_shingles`` and ``component_id``, the smallest id that links reach."""
+def group_near_copies(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD, one_each: bool = False) -> DataFrame:
+    """``docs`` with ``n_shingles`` and ``component_id``, the smallest id that links reach.
+
+    With ``one_each`` only the document that names its group is returned, once.
+    """
     limit = Fraction(threshold).limit_denominator(1000)
     docs = identified(docs.drop("n_shingles", "component_id"))
     summaries = stage(summarise(docs, words))
@@ -187,7 +190,10 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, threshold: float = TH
     named = members.join(names, "_class", "left").select(
         "_doc", "_print", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("_name")).otherwise(F.col("_doc")).alias("_name"))
     nameless = F.lit(2**63 - 1)
-    return docs.join(named, ["_doc", "_print"]).withColumn("component_id", F.when(F.col("_name") < nameless, F.col("_name"))).drop(
+    joined = docs.join(named, ["_doc", "_print"])
+    if one_each:
+        joined = joined.where("_doc = _name").dropDuplicates(["_doc", "_print"])
+    return joined.withColumn("component_id", F.when(F.col("_name") < nameless, F.col("_name"))).drop(
         "_doc", "_print", "_name")
 
 
