@@ -59,5 +59,13 @@ def stage(df):
     """
     spark = df.sparkSession
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/salesstar-staging/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    staged = spark.read.parquet(path)
+    staged.staged_path = path
+    return staged
+
+
+def discard(staged) -> None:
+    """Remove the files of a table that ``stage`` returned, once nothing reads it any more."""
+    path = staged.sparkSession._jvm.org.apache.hadoop.fs.Path(staged.staged_path)
+    path.getFileSystem(staged.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
