@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from salesstar.llm.sketch import CELL_SCHEMA, RepeatSketch
 from salesstar.llm.text import RollingHash, byte_symbols, mix
 from salesstar.llm.windows import covered, cut, identified, window_runs, with_cuts
-from salesstar.session import stage
+from salesstar.session import discard, stage
 
 WINDOW = 100
-GRAM = 24
+GRAM = 40
 BUCKET_BYTES = 16 << 20
 RUN_SCHEMA = "_doc long, _print long, start long, count long, anchor long, suffix binary"
 
@@ -76,10 +76,11 @@ def byte_keys(values: pa.Array) -> np.ndarray:
     return padded.view(">u8").astype(np.uint64)
 
 
-def mark_repeats(pieces: DataFrame) -> DataFrame:
+def mark_repeats(pieces: DataFrame, firsts: bool = True) -> DataFrame:
     """``pieces`` with ``repeated``: whether the same ``suffix`` stands earlier by ``_doc``, ``_print`` and ``start``.
 
-    Rows alike in these four columns count once.  The suffix of a repeated piece is not returned.
+    Rows alike in these four columns count once.  The suffix of a repeated piece is not returned, and
+    without ``firsts`` neither are the pieces that do not repeat, but for the ends of buckets.
     """
     size = pieces.agg(F.sum(F.length("suffix") + 48)).first()[0] or 0
     place = ["_doc", "_print", "start"]
@@ -98,6 +99,9 @@ def mark_repeats(pieces: DataFrame) -> DataFrame:
         edge = np.zeros(len(order), np.int32)
         edge[0] += 1
         edge[-1] += 2
+        if not firsts:
+            wanted = same | (edge > 0)
+            order, same, edge = order[wanted], same[wanted], edge[wanted]
         out = bucket.take(pa.array(order))
         hidden = pa.array(same & (edge == 0))
         suffix = pa.compute.if_else(hidden, pa.scalar(None, pa.binary()), out["suffix"])
@@ -182,11 +186,13 @@ def candidate_windows(runs: DataFrame, window: int, sketch: RepeatSketch) -> Dat
 def repeated_strings(runs: DataFrame, window: int, sketch: RepeatSketch) -> DataFrame:
     """Stretches of bytes (``_doc``, ``_print``, ``cut``) whose windows also start earlier."""
     marked = mark_repeats(runs)
+    discard(runs)
     whole = marked.where("repeated").select("_doc", "_print", cut(F.col("start"), F.col("count") + window - 1).alias("cut"))
     first = marked.where("NOT repeated")
     mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     single = stage(candidate_windows(first.join(mixed, "anchor"), window, sketch))
-    parts = mark_repeats(single).where("repeated").select("_doc", "_print", cut(F.col("start"), F.lit(window)).alias("cut"))
+    parts = mark_repeats(single, firsts=False).where("repeated").select("_doc", "_print", cut(F.col("start"), F.lit(window)).alias("cut"))
+    discard(single)
     return whole.unionByName(parts)
 
 
