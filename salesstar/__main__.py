@@ -6,7 +6,7 @@
 The session comes from the Spark defaults of the environment (master, cluster
 settings).  ``spark.checkpoint.dir`` must name a folder every executor can
 reach.  A query's result is written as
-Parquet to ``--out`` (a new folder) or, without ``--out``, shown on the console.
+Parquet to ``--out``, a new folder.
 """
 
 from __future__ import annotations
@@ -38,20 +38,18 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("name", choices=_query_names())
     query.add_argument("--raw", required=True, help="folder holding the raw extract tables")
     query.add_argument("--as-of", default=None, help="reference date (YYYY-MM-DD), default today")
-    query.add_argument("--out", default=None, help="new folder to write the result to as Parquet")
+    query.add_argument("--out", required=True, help="new folder to write the result to as Parquet")
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.command == "refresh":
-        queries.warehouse_refresh(spark, args.raw, as_of=args.as_of, root=args.root).show(100, truncate=False)
+        audit = queries.warehouse_refresh(spark, args.raw, as_of=args.as_of, root=args.root)
+        audit.show(audit.count(), truncate=False)
         return 0
     fn = getattr(queries, args.name)
     kwargs = {"as_of": args.as_of} if "as_of" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.raw, **kwargs)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(50, truncate=False)
+    result.write.parquet(args.out)
     return 0
 
 

@@ -37,11 +37,13 @@ def keep_latest(df: DataFrame, key: str, newest_by: str) -> DataFrame:
     )
 
 
-def rank_by_recency(df: DataFrame, keys: Sequence[str], newest_by: str, name: str = "flag_last") -> DataFrame:
+def rank_by_recency(df: DataFrame, keys: Sequence[str], newest_by: str, name: str = "flag_last",
+                    ties: Sequence[str] = ()) -> DataFrame:
     """Every row with its 1-based rank among rows sharing ``keys``, newest first.
 
-    NULL keys form one group; NULL dates rank after all dates; ties take
-    consecutive ranks in an unspecified order.
+    NULL keys form one group; NULL dates rank after all dates; rows
+    tied on the date are ordered by the columns of ``ties``, NULL first, and rows
+    tied on those too take consecutive ranks in an unspecified order.
 
     A ranking window would sort each group in one task, so a group holding a
     large share of the rows (the NULL key, say) would stall.  Instead the rows
@@ -56,6 +58,7 @@ def rank_by_recency(df: DataFrame, keys: Sequence[str], newest_by: str, name: st
     require_checkpoint_dir(df.sparkSession)
     columns = df.columns
     ordering = [*[F.col(k).asc_nulls_first() for k in keys], F.col(newest_by).desc_nulls_last(),
+                *[F.col(t).asc_nulls_first() for t in ties],
                 F.col("_tie").asc()]
     staged = (
         df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in columns]))

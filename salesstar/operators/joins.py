@@ -1,31 +1,18 @@
-"""Join helpers: size-checked broadcast and NULL keys that cannot pile up in one task."""
+"""Join helper: NULL keys that cannot pile up in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table; beyond the bound the join is left to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_null_key(key: Column, salt_columns: list[str], buckets: int = 1024) -> tuple[Column, Column]:
+def spread_null_key(key: Column, salt_columns: list[str]) -> tuple[Column, Column]:
     """Join columns for a probe-side key that may be NULL: (is_null, value).
 
     A NULL key never matches, yet in a hash-partitioned join every NULL lands in
     one partition.  Pairing the key with an ``is_null`` flag and replacing NULL
-    by a hash of other columns spreads those rows over ``buckets`` values; the
+    by a hash of other columns spreads those rows evenly; the
     build side uses ``(False, key)`` so they still match nothing.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(buckets))
+    salt = F.xxhash64(*[F.col(c) for c in salt_columns])
     return key.isNull(), F.coalesce(key.cast("long"), salt)

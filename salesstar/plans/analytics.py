@@ -97,41 +97,6 @@ def customer_age_range(gold: Gold, as_of: _dt.date | str | None = None) -> DataF
     )
 
 
-def total_sales(gold: Gold) -> DataFrame:
-    """Sum of fact sales amounts."""
-    return gold.sales.agg(_sum_long("sales_amount").alias("total_sales"))
-
-
-def total_quantity(gold: Gold) -> DataFrame:
-    """Sum of fact quantities."""
-    return gold.sales.agg(_sum_long("quantity").alias("total_quantity"))
-
-
-def avg_price(gold: Gold) -> DataFrame:
-    """Truncated integer mean of fact prices."""
-    return gold.sales.agg(int_avg("price").alias("avg_price"))
-
-
-def total_orders(gold: Gold) -> DataFrame:
-    """Distinct order numbers in the fact."""
-    return gold.sales.agg(F.count_distinct("order_number").alias("total_orders"))
-
-
-def total_products(gold: Gold) -> DataFrame:
-    """Rows of the product dimension."""
-    return gold.products.agg(F.count(F.lit(1)).alias("total_products"))
-
-
-def total_customers(gold: Gold) -> DataFrame:
-    """Rows of the customer dimension."""
-    return gold.customers.agg(F.count(F.lit(1)).alias("total_customers"))
-
-
-def ordering_customers(gold: Gold) -> DataFrame:
-    """Distinct customers with at least one fact row."""
-    return gold.sales.agg(F.count_distinct("customer_key").alias("ordering_customers"))
-
-
 def _fact_measures(gold: Gold) -> DataFrame:
     return gold.sales.agg(
         _sum_long("sales_amount").alias("total_sales"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import match_key, prefer_source
 from salesstar.operators import assign_dense_key
-from salesstar.operators.joins import broadcast_if_small, spread_null_key
+from salesstar.operators.joins import spread_null_key
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension: current versions with category, keyed by (start date, id)."""
     current = products.where(F.col("prd_end_dt").isNull())
-    cats = broadcast_if_small(categories.select("id", "cat", "subcat", "maintenance"))
+    cats = categories.select("id", "cat", "subcat", "maintenance")
     rows = current.join(cats, current["cat_id"] == cats["id"], "left").select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

@@ -36,7 +36,6 @@ from salesstar.operators import (
     repeated_keys,
     value_counts,
 )
-from salesstar.operators.joins import broadcast_if_small
 from salesstar.plans.gold import Gold
 
 # Earliest plausible birth date.
@@ -71,7 +70,8 @@ def dup_product_ids(products: DataFrame) -> DataFrame:
 
 def customer_recency_rank(customers: DataFrame) -> DataFrame:
     """Every raw customer row with its recency rank among rows of the same id."""
-    return rank_by_recency(customers, ["cst_id"], "cst_create_date", "flag_last")
+    return rank_by_recency(customers, ["cst_id"], "cst_create_date", "flag_last", ties=[
+        "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
 
 
 def padded_values(bronze: dict[str, DataFrame], side: str = "both") -> DataFrame:
@@ -122,7 +122,7 @@ def unknown_categories(products: DataFrame, categories: DataFrame, null_aware: b
     """Raw products whose derived category id is not a lookup id (a NULL id hides nothing)."""
     rows = products.where(F.col("prd_key").isNotNull()).select(
         "prd_id", "prd_key", category_id("prd_key").alias("cat_id"))
-    ids = broadcast_if_small(categories.select("id").distinct())
+    ids = categories.select("id").distinct()
     return _not_in(rows, rows["cat_id"], ids, "id", null_aware)
 
 
@@ -283,6 +283,32 @@ def silver_quality_suite(silver: dict[str, DataFrame], as_of: _dt.date | str | N
     return out
 
 
+# values that cleansing yields in the coded columns of the silver tables
+STANDARD_VALUES = {
+    "crm_cust_info": {"cst_marital_status": ("Single", "Married", "n/a"), "cst_gndr": ("Female", "Male", "n/a")},
+    "crm_prd_info": {"prd_line": ("Mountain", "Road", "Other Sales", "Touring", "n/a")},
+    "erp_cust_az12": {"gen": ("Female", "Male", "n/a")},
+}
+
+
+def silver_acceptance(bronze: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+    """Whether each stored silver table is complete and standardised; both sides by bronze table name."""
+    out = None
+    for name, table in stored.items():
+        bad = F.lit(0)
+        for column, values in STANDARD_VALUES.get(name, {}).items():
+            bad = bad + F.coalesce(~F.col(column).isin(*values), F.lit(True)).cast("int")
+        if name == "erp_loc_a101":
+            bad = F.coalesce(F.upper("cntry").isin("", "DE", "US", "USA"), F.lit(True)).cast("int")
+        counted = table.agg(F.count(F.lit(1)).alias("stored_rows"), F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("invalid_values"))
+        expected = F.count_distinct("cst_id") if name == "crm_cust_info" else F.count(F.lit(1))
+        row = counted.crossJoin(bronze[name].agg(expected.alias("expected_rows")))  # one row each
+        row = row.select(F.lit(name).alias("table_name"), "stored_rows", "expected_rows", "invalid_values",
+                         ((F.col("stored_rows") == F.col("expected_rows")) & (F.col("invalid_values") == 0)).alias("accepted"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 # ---- gold checks ------------------------------------------------------------
 
 def surrogate_key_duplicates(gold: Gold) -> DataFrame:

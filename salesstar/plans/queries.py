@@ -3,7 +3,7 @@
 The folder holds the raw extracts as ``<name>.parquet`` (``crm_cust_info``,
 ``crm_prd_info``, ``crm_sales_details``, ``erp_cust_az12``, ``erp_loc_a101``,
 ``erp_px_cat_g1v2``, and ``landing_lines`` for landed CSV text).  Queries over
-the gold model share one materialised gold build per session, folder and
+the gold model share the gold tables built from the same input files and
 reference date (see ``open_warehouse``); the others read the raw or silver
 tables directly.  ``as_of`` is the run's reference date, today by default.
 """
@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesstar.operators import column_profile as _column_profile
-from salesstar.plans import analytics, quality, reports
+from salesstar.plans import analytics, baskets, quality, reports
 from salesstar.plans import pipeline as _pipeline
 from salesstar.plans.warehouse import open_warehouse
 from salesstar.sources import accepted_rows, read_raw, rejected_lines
@@ -248,9 +248,9 @@ def date_order_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.date_order_violations(_silver(spark, raw_dir)["silver_sales"])
 
 
-def leftover_prefix(spark: SparkSession, raw_dir: str) -> DataFrame:
+def leftover_prefix(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
     """Cleansed demographic keys that still carry the ERP prefix."""
-    return quality.leftover_prefix(_silver(spark, raw_dir)["silver_demographics"])
+    return quality.leftover_prefix(_silver(spark, raw_dir, as_of)["silver_demographics"])
 
 
 def birth_date_out_of_range(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -443,12 +443,41 @@ def report_products(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> Da
     return reports.report_products(_gold(spark, raw_dir, as_of), as_of)
 
 
+def sales_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gross margin per year and category at the cost in force on each order date."""
+    silver = _silver(spark, raw_dir)
+    return baskets.sales_margin(silver["silver_sales"], silver["silver_products"], silver["silver_categories"])
+
+
+def customer_retention(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of each month's new customers that order again in later months."""
+    return baskets.customer_retention(_gold(spark, raw_dir, as_of))
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Products that customers buy in one order, and how much more often than by chance."""
+    return baskets.products_bought_together(_gold(spark, raw_dir, as_of))
+
+
+def silver_acceptance(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Load silver, then judge the tables as stored: complete and standardised, or not."""
+    run = _pipeline.Run(spark, root, as_of)
+    bronze = _bronze(spark, raw_dir)
+    try:
+        with run.step("silver"):
+            _pipeline.load_silver(run, bronze)
+    finally:
+        run.save_audit()
+    return quality.silver_acceptance(bronze, {name: run.read("silver", name) for name in bronze})
+
+
 # ---- streaming --------------------------------------------------------------
 
 def _stream_folder(spark: SparkSession, root: str | None) -> str:
+    """Where a stream keeps its table and checkpoints: always the same under a given ``root``, so it resumes there."""
     from salesstar.plans.warehouse import default_root
     from salesstar.sources.tables import new_run_id
-    return f"{(root or default_root(spark)).rstrip('/')}/{new_run_id()}/stream"
+    return f"{root.rstrip('/')}/stream" if root else f"{default_root(spark)}/{new_run_id()}/stream"
 
 
 def _sales_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -456,8 +485,8 @@ def _sales_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     from salesstar.sources.tables import table_path
     from salesstar.streaming import read_sales_stream
     path = table_path(raw_dir, "crm_sales_details")
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/crm_sales_details.parquet"):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isFile():
         return read_sales_stream(spark, raw_dir, "crm_sales_details.parquet")
     return read_sales_stream(spark, path)
 

@@ -1,11 +1,12 @@
-"""A warehouse over one delivery of raw extracts, with gold materialised once per run.
+"""A warehouse over one delivery of raw extracts, with each gold table written when first needed.
 
 Dimension keys are renumbered on every build, so the dimensions and the fact
-must come from the same build.  ``Warehouse`` writes the three gold tables as
-Parquet into a run folder once and every query reads them back, which cuts the
-lineage, lets later scans prune columns and push filters down, and keeps
-repeated queries from rebuilding the model.  Silver stays lazy: every silver
-table is a cheap projection or a single shuffle of one bronze table.
+must come from the same build.  ``StoredGold`` writes a gold table as Parquet
+into a run folder the first time it is read; the fact alone needs both
+dimensions.  Later queries of the session over the same input files read the
+written tables.  The input is looked up anew on every call, so files that land
+later are never missed.  Silver stays lazy: every silver table is a cheap
+projection or a single shuffle of one bronze table.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from __future__ import annotations
 import datetime as _dt
 import threading
 from functools import cached_property
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.plans.gold import Gold, build_dimensions, build_gold, fact_sales
+from salesstar.plans.gold import Gold, dim_customers, dim_products, fact_sales
 from salesstar.plans.silver import build_silver
+from salesstar.schemas import BRONZE
 from salesstar.session import require_checkpoint_dir
 from salesstar.sources import read_raw_tables
 from salesstar.sources.tables import new_run_id, table_path
@@ -40,26 +41,68 @@ def default_root(spark: SparkSession) -> str:
     return require_checkpoint_dir(spark).rstrip("/") + "/salesstar-warehouse"
 
 
+class StoredGold:
+    """The gold tables of one build, each written on first use and read back from storage."""
+
+    def __init__(self, spark: SparkSession, silver: dict[str, DataFrame], folder: str):
+        self._spark, self._silver, self._folder = spark, silver, folder
+        self._lock = threading.RLock()
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self._folder}/{name}")
+        return self._spark.read.parquet(f"{self._folder}/{name}")
+
+    @cached_property
+    def _customers(self) -> DataFrame:
+        s = self._silver
+        return self._stored("dim_customers", dim_customers(s["silver_customers"], s["silver_demographics"], s["silver_locations"]))
+
+    @cached_property
+    def _products(self) -> DataFrame:
+        return self._stored("dim_products", dim_products(self._silver["silver_products"], self._silver["silver_categories"]))
+
+    @cached_property
+    def _sales(self) -> DataFrame:
+        return self._stored("fact_sales", fact_sales(self._silver["silver_sales"], self.products, self.customers))
+
+    @property
+    def customers(self) -> DataFrame:
+        with self._lock:
+            return self._customers
+
+    @property
+    def products(self) -> DataFrame:
+        with self._lock:
+            return self._products
+
+    @property
+    def sales(self) -> DataFrame:
+        with self._lock:
+            return self._sales
+
+
+_GOLD: dict[tuple, Gold | StoredGold] = {}
+_GOLD_LOCK = threading.Lock()
+
+
 class Warehouse:
-    """Bronze, silver and gold views of one raw delivery folder."""
+    """Bronze, silver and gold views of one raw delivery folder, as its files are now."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, as_of: _dt.date | str | None = None,
                  root: str | None = None):
         self.spark = spark
-        self.raw_dir = raw_dir
+        self.raw_dir = raw_dir.rstrip("/")
         self.as_of = resolve_as_of(as_of)
         self.root = root
-        self._gold: Gold | None = None
-        self._lock = threading.Lock()
 
     @cached_property
     def bronze(self) -> dict[str, DataFrame]:
-        """The raw tables as bronze, read once: later plans reuse their file listing and schema."""
+        """The raw tables as bronze."""
         return read_raw_tables(self.spark, self.raw_dir)
 
     @cached_property
     def landing(self) -> DataFrame:
-        """Landed CSV text lines of the delivery (``landing_lines``), read once."""
+        """Landed CSV text lines of the delivery (``landing_lines``)."""
         return self.spark.read.parquet(table_path(self.raw_dir, "landing_lines"))
 
     @cached_property
@@ -67,52 +110,36 @@ class Warehouse:
         """The six silver tables as lazy plans over ``bronze``."""
         return build_silver(self.bronze, self.as_of)
 
-    def gold_lazy(self) -> Gold:
-        """Gold built from silver without writing it (dimension keys are still fixed)."""
-        return build_gold(self.silver)
+    def _state(self) -> tuple:
+        """Size, number and last change of each raw table's files."""
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        state = []
+        for name in BRONZE:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(table_path(self.raw_dir, name))
+            fs = path.getFileSystem(conf)
+            content = fs.getContentSummary(path)
+            state.append((content.getLength(), content.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+        return tuple(state)
+
+    @cached_property
+    def _key(self) -> tuple:
+        return self.spark.sparkContext.applicationId, self.raw_dir, self.as_of, self._state()
 
     def adopt_gold(self, gold: Gold) -> None:
-        """Use gold tables already built and written from this delivery and date (by a refresh run)."""
-        with self._lock:
-            if self._gold is None:
-                self._gold = gold
+        """Use the gold tables that a refresh of this delivery and date has just written."""
+        with _GOLD_LOCK:
+            _GOLD[self._key] = gold
 
     @property
-    def gold(self) -> Gold:
-        """Gold tables read from this run's materialised copy, built on first use."""
-        with self._lock:
-            if self._gold is None:
+    def gold(self) -> Gold | StoredGold:
+        """The gold tables of these input files, shared by the session's queries."""
+        with _GOLD_LOCK:
+            if self._key not in _GOLD:
                 root = (self.root or default_root(self.spark)).rstrip("/")
-                folder = f"{root}/{new_run_id()}/gold"
-                silver = self.silver
-                customers, products = build_dimensions(silver)
-                with ThreadPoolExecutor(max_workers=2) as pool:
-                    done = [pool.submit(df.write.parquet, f"{folder}/{name}")
-                            for name, df in (("dim_customers", customers), ("dim_products", products))]
-                for d in done:
-                    d.result()
-                # the fact joins the dimensions as written, so its keys are exactly theirs
-                sales = fact_sales(silver["silver_sales"], self.spark.read.parquet(f"{folder}/dim_products"),
-                                   self.spark.read.parquet(f"{folder}/dim_customers"))
-                sales.write.parquet(f"{folder}/fact_sales")
-                read = self.spark.read.parquet
-                self._gold = Gold(
-                    customers=read(f"{folder}/dim_customers"),
-                    products=read(f"{folder}/dim_products"),
-                    sales=read(f"{folder}/fact_sales"),
-                )
-            return self._gold
-
-
-_OPEN: dict[tuple, Warehouse] = {}
-_OPEN_LOCK = threading.Lock()
+                _GOLD[self._key] = StoredGold(self.spark, self.silver, f"{root}/{new_run_id()}/gold")
+            return _GOLD[self._key]
 
 
 def open_warehouse(spark: SparkSession, raw_dir: str, as_of: _dt.date | str | None = None) -> Warehouse:
-    """The session's warehouse for ``raw_dir`` and ``as_of``, shared by the queries of a run."""
-    key = (spark.conf.get("spark.app.id", None) or id(spark), raw_dir.rstrip("/"), resolve_as_of(as_of))
-    with _OPEN_LOCK:
-        wh = _OPEN.get(key)
-        if wh is None:
-            wh = _OPEN[key] = Warehouse(spark, raw_dir, as_of)
-        return wh
+    """The warehouse over ``raw_dir`` as it stands now."""
+    return Warehouse(spark, raw_dir, as_of)

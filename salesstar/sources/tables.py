@@ -115,7 +115,7 @@ def _write(df: DataFrame, path: str, row: AuditRow) -> AuditRow:
         row.status = "ok"
     except Exception as exc:
         row.status = "failed"
-        row.error = f"{type(exc).__name__}: {exc}"[:2000]
+        row.error = f"{type(exc).__name__}: {exc}"
         raise
     finally:
         row.seconds = round(time.monotonic() - started, 3)

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +33,7 @@ from salesstar.schemas import CRM_SALES_DETAILS
 MONTHLY_SCHEMA = "order_month date, total_sales bigint, total_quantity bigint, order_lines bigint"
 
 
-def read_sales_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def read_sales_stream(spark: SparkSession, folder: str, file_glob: str = "*",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Order-line Parquet files of ``folder`` matching ``file_glob``, as a stream."""
     reader = spark.readStream.format("parquet").schema(CRM_SALES_DETAILS).option("pathGlobFilter", file_glob)
@@ -94,18 +93,15 @@ def stream_monthly_sales(stream: DataFrame, table_path: str, checkpoint: str,
 def read_monthly_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest committed monthly totals written by ``stream_monthly_sales``.
 
-    Versions are folders per batch and attempt; uncommitted attempts hold only
-    hidden temporary files, which readers skip.  Two attempts of one batch hold
-    the same totals, so either is the answer.
+    Versions are folders per batch and attempt.  An attempt counts once its write
+    has left the success marker, so a write that was cut short is never read.
+    Two attempts of one batch hold the same totals, so either is the answer.
     """
-    try:
-        versions = spark.read.parquet(table_path)
-    except AnalysisException:
-        # no batch has been written yet: no lines, no months
+    files = spark._jvm.org.apache.hadoop.fs
+    place = files.Path(table_path)
+    fs = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    markers = fs.globStatus(files.Path(place, "batch=*/attempt=*/_SUCCESS")) or []
+    complete = sorted(m.getPath().getParent().toString() for m in markers)
+    if not complete:  # no batch has been written yet: no lines, no months
         return spark.createDataFrame([], MONTHLY_SCHEMA)
-    newest = versions.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return versions.drop("batch", "attempt")
-    of_batch = versions.where(F.col("batch") == newest)
-    attempt = of_batch.agg(F.min("attempt")).first()[0]
-    return of_batch.where(F.col("attempt") == attempt).drop("batch", "attempt")
+    return spark.read.parquet(complete[-1])

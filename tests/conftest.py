@@ -11,8 +11,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 AS_OF = "2025-01-01"
-RAW_TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-              "erp_px_cat_g1v2", "landing_lines")
 
 
 def data_dir(scale: str) -> str:
@@ -42,15 +40,6 @@ def spark(scratch) -> SparkSession:
     session.stop()
 
 
-def duckdb_over(scale: str):
-    """A DuckDB connection with one scale's raw tables as views under their own names."""
-    import duckdb
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
-    return con
-
-
 def normalise(value):
     if isinstance(value, (_dt.datetime, _dt.date)):
         return value.isoformat()
