@@ -64,7 +64,7 @@ def learn_lexicon(labelled: DataFrame, base: float) -> list[tuple[str, bool]]:
     once = spread.where("toxic = 1").groupBy("key", "form", "stem").agg(place.alias("at"), F.min("word").alias("word"))
     toxic = stage(once.groupBy("form", "stem").agg(
         F.count(F.lit(1)).alias("texts"), F.count_distinct("word").alias("endings"),
-        F.least(F.count_distinct("at.before"), F.count_distinct("at.after")).alias("contexts")))
+        F.count_distinct("at").alias("contexts")))
     support = math.log(max(1, toxic.count()) / CHANCE) / -math.log(base)
     toxic = toxic.where((F.col("contexts") >= F.greatest(F.lit(support), F.col("texts") / 2)) & (~F.col("stem") | (F.col("endings") >= ENDINGS)))
     clean = spread.where("toxic = 0").join(toxic.select("form", "stem"), ["form", "stem"], "left_semi").groupBy("form", "stem").agg(
