@@ -13,7 +13,9 @@ of neighbouring windows with one anchor (see ``windows``), leaving out those
 whose anchor occurs once by a count-min sketch.  That settles copied text.
 Where stretches share an anchor but differ somewhere, it then sorts the suffixes
 of their single windows, cut after ``window`` bytes, again without those that a
-sketch shows to occur once.
+sketch shows to occur once.  What is moved and sorted of a suffix are its leading
+eight bytes and a digest of 128 bits over the whole piece, not its text: equal
+pieces still meet as neighbours, at a fifth of the volume.
 
 Null texts are empty.  A document without id comes after all others; rows with
 equal id and text are one document and get the same result.  Columns of ``docs``
@@ -23,6 +25,7 @@ that bear the name of a result are replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,8 @@ from salesstar.session import discard, stage
 WINDOW = 100
 GRAM = 40
 BUCKET_BYTES = 16 << 20
-RUN_SCHEMA = "_doc long, _print long, start long, count long, anchor long, suffix binary"
+LEAD = 8
+RUN_SCHEMA = "_doc long, _print long, start long, count long, suffix binary"
 
 
 def multikey_sort(keys: np.ndarray, ties: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,34 +136,41 @@ def repeated_anchors(docs: DataFrame, window: int, gram: int, sketch: RepeatSket
     return sketch.merge(docs.select(F.col("text").cast("binary")).mapInArrow(count, CELL_SCHEMA))
 
 
+def run_keys(text: bytes, start: np.ndarray, anchor: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """What stands for each run in the sort, one line of bytes each: its leading bytes, then the hashes of its anchor and of all it covers."""
+    lead = np.frombuffer(text, np.uint8)[start[:, None] + np.arange(LEAD)]
+    return np.hstack([lead, *(h.astype(">u8").view(np.uint8).reshape(-1, 8) for h in (anchor, span))])
+
+
 def candidate_runs(docs: DataFrame, window: int, gram: int, sketch: RepeatSketch, bits: np.ndarray) -> DataFrame:
-    """The text of every run of windows whose anchor may occur more than once."""
+    """Every run of windows whose anchor may occur more than once, with its sort key as ``suffix``."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, texts = [[] for _ in range(5)], []
+            parts, keys = [[] for _ in range(4)], [np.zeros((0, LEAD + 16), np.uint8)]
             for doc, mark, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 text = value.as_py() or b""
                 for runs in window_runs(byte_symbols(text), window, gram):
                     keep = np.flatnonzero(sketch.repeated(shared.value, runs.anchor))
-                    start, count = runs.start[keep], runs.count[keep]
-                    values = np.full(len(keep), doc), np.full(len(keep), mark), start, count, runs.anchor[keep].view(np.int64)
-                    for part, v in zip(parts, values):
+                    start = runs.start[keep]
+                    for part, v in zip(parts, (np.full(len(keep), doc), np.full(len(keep), mark), start, runs.count[keep])):
                         part.append(v)
-                    texts += [text[s:e] for s, e in zip(start.tolist(), (start + count + window - 1).tolist())]
+                    keys.append(run_keys(text, start, runs.anchor[keep], runs.span[keep]))
             flat = [np.concatenate(p).astype(np.int64) if p else np.zeros(0, np.int64) for p in parts]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, flat), pa.array(texts, pa.binary())],
-                                             ["_doc", "_print", "start", "count", "anchor", "suffix"])
+            data = np.concatenate(keys)
+            offsets = np.arange(len(data) + 1, dtype=np.int32) * data.shape[1]
+            suffixes = pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, flat), suffixes], ["_doc", "_print", "start", "count", "suffix"])
 
     return docs.select("_doc", "_print", F.col("text").cast("binary")).mapInArrow(find, RUN_SCHEMA)
 
 
 def candidate_windows(runs: DataFrame, window: int, sketch: RepeatSketch) -> DataFrame:
-    """The suffixes, ``window`` bytes long, that may occur more than once among single windows of ``runs``."""
+    """Sort keys of the windows that may occur more than once among single windows of ``runs`` (``_doc``, ``_print``, ``start``, ``piece``)."""
 
-    def hashes(suffix: bytes) -> np.ndarray:
-        return mix(RollingHash(byte_symbols(suffix)).windows(window))
+    def hashes(piece: bytes) -> np.ndarray:
+        return mix(RollingHash(byte_symbols(piece)).windows(window))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +178,7 @@ def candidate_windows(runs: DataFrame, window: int, sketch: RepeatSketch) -> Dat
             cells, n = sketch.partial(np.concatenate(found or [np.zeros(0, np.uint64)]))
             yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(n, pa.int64())], ["cell", "n"])
 
-    shared = runs.sparkSession.sparkContext.broadcast(sketch.merge(runs.select("suffix").mapInArrow(count, CELL_SCHEMA)))
+    shared = runs.sparkSession.sparkContext.broadcast(sketch.merge(runs.select("piece").mapInArrow(count, CELL_SCHEMA)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,22 +186,25 @@ def candidate_windows(runs: DataFrame, window: int, sketch: RepeatSketch) -> Dat
             at = [np.flatnonzero(sketch.repeated(shared.value, hashes(t))) for t in texts]
             row = np.repeat(np.arange(len(at)), [len(a) for a in at])
             start = batch.column(2).to_numpy()[row] + np.concatenate([*at, np.zeros(0, np.int64)])
-            cut_out = [t[i:i + window] for t, a in zip(texts, at) for i in a.tolist()]
+            keys = [t[i:i + LEAD] + blake2b(t[i:i + window], digest_size=16).digest() for t, a in zip(texts, at) for i in a.tolist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(start.astype(np.int64)), pa.array(cut_out, pa.binary())],
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(start.astype(np.int64)), pa.array(keys, pa.binary())],
                 ["_doc", "_print", "start", "suffix"])
 
-    return runs.select("_doc", "_print", "start", "suffix").mapInArrow(find, "_doc long, _print long, start long, suffix binary")
+    return runs.select("_doc", "_print", "start", "piece").mapInArrow(find, "_doc long, _print long, start long, suffix binary")
 
 
-def repeated_strings(runs: DataFrame, window: int, sketch: RepeatSketch) -> DataFrame:
+def repeated_strings(docs: DataFrame, runs: DataFrame, window: int, sketch: RepeatSketch) -> DataFrame:
     """Stretches of bytes (``_doc``, ``_print``, ``cut``) whose windows also start earlier."""
     marked = mark_repeats(runs)
-    discard(runs)
-    whole = marked.where("repeated").select("_doc", "_print", cut(F.col("start"), F.col("count") + window - 1).alias("cut"))
-    first = marked.where("NOT repeated")
+    whole = stage(marked.where("repeated").select("_doc", "_print", cut(F.col("start"), F.col("count") + window - 1).alias("cut")))
+    first = marked.where("NOT repeated").select("_doc", "_print", "start", "count", F.substring("suffix", LEAD + 1, 8).alias("anchor"))
     mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    single = stage(candidate_windows(first.join(mixed, "anchor"), window, sketch))
+    piece = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("count") + window - 1).cast("int"))
+    pieces = stage(docs.select("_doc", "_print", "text").join(first.join(mixed, "anchor"), ["_doc", "_print"]).select(
+        "_doc", "_print", "start", piece.alias("piece")))
+    single = stage(candidate_windows(pieces, window, sketch))
+    discard(pieces)
     parts = mark_repeats(single, firsts=False).where("repeated").select("_doc", "_print", cut(F.col("start"), F.lit(window)).alias("cut"))
     discard(single)
     return whole.unionByName(parts)
@@ -202,7 +216,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, gram: int = G
     docs = identified(docs.drop("n_bytes", "n_removed", "n_spans", "kept"))
     bits = repeated_anchors(docs, window, gram, sketch)
     runs = stage(candidate_runs(docs, window, gram, sketch, bits))
-    marked = with_cuts(docs, repeated_strings(runs, window, sketch)).drop("_doc", "_print")
+    marked = with_cuts(docs, repeated_strings(docs, runs, window, sketch)).drop("_doc", "_print")
     columns = [c for c in marked.columns if c != "_cuts"]
     text = columns.index("text")
 
