@@ -47,6 +47,12 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        # where the steps before the model leave plain letters as they are, plain words can go to the model at once
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        before, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        unchanged = (before is None or before.normalize_str(letters) == letters) and (
+            splitter is None or [piece for piece, _ in splitter.pre_tokenize_str(letters)] == [letters])
+        self.model = self.tokenizer.model if unchanged and self.tokenizer.post_processor is None else None
         self.limit = limit
 
     def __missing__(self, word: bytes) -> bytes:
@@ -58,6 +64,8 @@ class WordIds(dict):
         lower = lower_ascii(core)
         if core.isalpha() and (tail or lower != core):
             ids = self[lower] + (self[tail] if tail else b"")
+        elif self.model and core.isalpha():
+            ids = np.array([token.id for token in self.model.tokenize(word.decode())], dtype="<u4").tobytes()
         else:
             encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4").tobytes()
