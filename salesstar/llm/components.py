@@ -19,11 +19,18 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has at most one smaller neighbour, which itself has none: each component is a star."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.count_if(F.col("up") + F.col("down") > 1)).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node in ``links`` (``a``, ``b``); others are their own."""
     star = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    seen = None
-    while True:
+    while not _settled(star):
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _smallest_neighbour(both).select("a", F.least("a", "least").alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -31,7 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = _smallest_neighbour(large)
         small = large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         star = stage(small.unionByName(least.withColumnRenamed("least", "b")).distinct())
-        state = star.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return star.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = state
+    return star.select(F.col("a").alias("node"), F.col("b").alias("component"))

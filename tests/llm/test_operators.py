@@ -224,3 +224,11 @@ def test_urls(spark):
     assert found[5][:3] == found[6][:3] == ("", "", None)
     assert url_filter.segment("freecasino", {"free": 5, "casino": 5, "a": 9}, 100) == ["free", "casino"]
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    from salesstar.llm.components import connected_components
+    links = [(i, i + 1) for i in range(1, 30)] + [(100, k) for k in range(101, 120)] + [(205, 201), (201, 203), (203, 205), (7, 7)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {i: 1 for i in range(2, 31)} | {k: 100 for k in range(101, 120)} | {203: 201, 205: 201}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
