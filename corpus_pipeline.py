@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    return group_near_copies(docs, one_each=True).select(*docs.columns)
+    """The first document of every group of near copies, which share at least 0.8 of their 5-word shingles."""
+    return group_near_copies(docs, words=5, threshold=0.8, one_each=True).select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

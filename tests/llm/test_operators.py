@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesstar.llm import (
     language_model, mixing, near_copies, near_vectors, nearest, packing, repeated_passages, suffixes, toxicity, url_filter,
 )
@@ -141,6 +142,14 @@ def test_near_copies(docs, rows):
     assert near_copies.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_pipeline_links_one_changed_word_in_fifty(spark):
+    words = [f"word{i}" for i in range(50)]
+    pair = [(1, " ".join(words)), (2, " ".join([*words[:25], "changed", *words[26:]]))]
+    table = spark.createDataFrame(pair, "doc_id long, text string")
+    assert near_copies.group_near_copies(table, one_each=True).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [1]
+
+
 def vectors(spark):
     chance = np.random.default_rng(4)
     base = chance.normal(size=(300, 16))
