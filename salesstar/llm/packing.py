@@ -8,6 +8,9 @@ search sees only how many rests there are of each length, at most ``capacity``
 numbers whatever the size of the corpus, and repeats each filling as often as
 the counts allow.
 
+Each piece carries its token ids, so the pieces of a sequence, in order of their
+offset, are the sequence.
+
 Null texts are empty documents; every document has at least its end mark.
 Repeated rows are packed as documents of their own.  An empty table gives no
 pieces.
@@ -30,7 +33,8 @@ from salesstar.session import stage
 
 CAPACITY = 4096
 END_ID = 2
-PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
+BATCH_TOKENS = 1 << 20
 
 _tokenizers: dict[str, WordIds] = {}
 
@@ -83,23 +87,33 @@ def _word_ids(path: str) -> WordIds:
     return _tokenizers[path]
 
 
+def _piece_batch(rows: list[tuple], ids: list[memoryview]) -> pa.RecordBatch:
+    columns = [pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 5]
+    offsets = np.cumsum([0, *(len(i) // 4 for i in ids)])
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32()))
+    return pa.RecordBatch.from_arrays([*columns, lists], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """Pieces of every document: as many full ones as it fills, then its rest."""
+    """Pieces of every document with their token ids: as many full ones as it fills, then its rest."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(tokenizer_path)
         for batch in batches:
-            rows = []
+            rows, pieces, held = [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = memoryview(words.encode(text.as_py() or b"") + end)
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start:4 * (start + capacity)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
-            columns = list(zip(*rows)) or [()] * 5
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+                    pieces.append(piece)
+                    held += len(piece) // 4
+                    if held >= BATCH_TOKENS:
+                        yield _piece_batch(rows, pieces)
+                        rows, pieces, held = [], [], 0
+            yield _piece_batch(rows, pieces)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(cut, PIECE_SCHEMA)
 
@@ -188,12 +202,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return full.select(*kept, "sequence_id", "offset").unionByName(ranked.mapInArrow(place, schema))
 
 
+def default_tokenizer() -> str:
+    """``word_bpe_49k.json`` of TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece of every document with its place; the tokenizer is ``word_bpe_49k.json`` of TOKENIZER_DIR by default."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(cut_documents(docs, path, capacity), capacity)
+    """Every piece of every document with its token ids and its place."""
+    return pack_pieces(cut_documents(docs, tokenizer_path or default_tokenizer(), capacity), capacity)
 
 
 def packed_documents(spark, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens: one row per piece."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """All documents packed into sequences of at most 4096 tokens: one row per piece, with a checksum for its token ids."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return pack_pieces(cut_documents(docs, default_tokenizer()).drop("ids"))

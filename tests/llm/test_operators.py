@@ -60,6 +60,16 @@ def test_packing_places_every_token_once(spark, docs, rows):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_packed_pieces_carry_their_token_ids(spark, docs, rows):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = corpus_pipeline.pack(spark, docs, "").collect()
+    for doc_id, text, *_ in rows[:12]:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        own = [p for p in pieces if p.doc_id == doc_id]
+        assert own and all(p.ids == ids[p.start:p.start + p.length] for p in own)
+
+
 def test_windows_are_filled_to_the_brim():
     counts = {int(n): int(c) for n, c in Counter(np.random.default_rng(1).integers(1, 900, 5000).tolist()).items()}
     plan = packing.plan_windows(counts, 1000)
