@@ -10,7 +10,8 @@ once and drops most of them after a few letters.
 
 Every hit has a weight: how far the share of toxic texts among labelled texts
 with such a hit exceeds their share overall.  Misspelled forms are weighed apart;
-those near an ordinary word prove harmless in clean texts and lose their weight.  A window around the hit tells
+a form that stands in a clean text is an ordinary word and no hit, while all other
+misspellings of the same entry keep their weight.  A window around the hit tells
 abuse from quotation: a hit inside quotation marks counts less, unless the window
 holds other hits outside them.  A text's score combines the weights of its hits.
 
@@ -139,8 +140,8 @@ class Matcher:
         for letter, number in self.classes.items():
             self.letters[min(ord(letter), _LETTERS - 1)] = number
 
-    def hits(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Start and match of every word of a lower-case text that the lexicon accepts."""
+    def hits(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, match and end of every word of a lower-case text that the lexicon accepts."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
         kinds = np.zeros(len(points) + 2, np.uint16)
         kinds[1:-1] = self.letters[np.minimum(points, _LETTERS - 1)]
@@ -151,13 +152,23 @@ class Matcher:
             ended = kind == 0
             if ended.any():
                 accepted = self.accepts[state[ended]]
-                found.append((starts[ended][accepted >= 0], accepted[accepted >= 0]))
+                found.append((starts[ended][accepted >= 0], accepted[accepted >= 0], at[ended][accepted >= 0] - 1))
             state = self.table[state, kind]
             alive = state > 0
             at, starts, state = at[alive] + 1, starts[alive], state[alive]
         if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def misspelled(self, text: str) -> set[str]:
+        """The words of a lower-case text that the lexicon accepts only with an edit."""
+        return {text[start:end] for start, match, end in zip(*(part.tolist() for part in self.hits(text))) if match & 1}
+
+    def hits_without(self, text: str, ordinary: frozenset[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Start and match of the hits, but for misspelled forms that are ``ordinary`` words."""
+        starts, matches, ends = self.hits(text)
+        kept = [not m & 1 or text[s:e] not in ordinary for s, m, e in zip(starts.tolist(), matches.tolist(), ends.tolist())]
+        return starts[np.array(kept, bool)], matches[np.array(kept, bool)]
 
 
 def quoted(text: str, start: int) -> bool:
@@ -183,10 +194,11 @@ class ToxicityModel:
     matcher: Matcher
     weights: np.ndarray
     rest: float
+    ordinary: frozenset[str] = frozenset()
 
     def score(self, text: str | None) -> float:
         text = (text or "").lower()
-        starts, matches = self.matcher.hits(text)
+        starts, matches = self.matcher.hits_without(text, self.ordinary)
         return combine(text, starts, matches, self.weights, self.rest)
 
 
@@ -198,10 +210,17 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityMod
     matcher = Matcher(learn_lexicon(sample.repartition("key"), base))
     shared = sample.sparkSession.sparkContext.broadcast(matcher)
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            forms = {form for text in batch.column(0).to_pylist() for form in shared.value.misspelled(text.lower())}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(forms), pa.string())], ["form"])
+
+    ordinary = frozenset(r.form for r in sample.where("toxic = 0").select("text").mapInArrow(spell, "form string").distinct().collect())
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(m, t) for t, text in zip(batch.column(1).to_pylist(), batch.column(0).to_pylist())
-                    for m in {*shared.value.hits(text.lower())[1].tolist()} or {-1}]
+                    for m in {*shared.value.hits_without(text.lower(), ordinary)[1].tolist()} or {-1}]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], ["match", "toxic"])
 
     counts = sample.select("text", F.col("toxic").cast("long")).mapInArrow(find, "match long, toxic long").groupBy("match").agg(
@@ -216,8 +235,7 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityMod
     toxic, n = seen.T
     prior = np.resize([1.0, UNSEEN_MISSPELLING], len(seen))
     weights = np.maximum(0.0, ((toxic + prior) / (n + 1) - base) / (1 - base)) if base < 1 else prior
-    weights[1::2][(n > toxic)[1::2]] = 0.0  # some ordinary word is spelt like that
-    return ToxicityModel(matcher, np.minimum(weights, 0.999), min(rest, THRESHOLD / 2))
+    return ToxicityModel(matcher, np.minimum(weights, 0.999), min(rest, THRESHOLD / 2), ordinary)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

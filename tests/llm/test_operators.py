@@ -99,6 +99,14 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).score("a") < 0.3
 
 
+def test_an_ordinary_word_spares_only_its_own_spelling(spark):
+    chance = random.Random(5)
+    text = lambda word: " ".join(chance.choices("abcdefghijklm", k=30) + [word] + chance.choices("nopqrstuvw", k=9))
+    table = [(text("gribble" if i % 4 == 0 else "dribble" if i == 1 else "x"), int(i % 4 == 0)) for i in range(200)]
+    model = toxicity.fit(spark.createDataFrame(table, "text string, toxic int"))
+    assert model.score("a gribbel gribbl b") >= 0.3 > model.score("a dribble b")
+
+
 def test_repeated_passages(docs, rows):
     order = lambda i: LAST if i is None else i
     first: dict = {}
