@@ -4,7 +4,8 @@ The lexicon comes from labelled texts: words, and word beginnings with many
 endings, that stand in toxic texts and hardly ever in clean ones, more often than chance allows among so many words.  Copies of one text
 count about once, because what counts is between how many different neighbours a
 word stands.
-The lexicon forms a trie, which is intersected with Levenshtein automata for one
+Stems match exactly; the words of the lexicon that begin with one stay beside it,
+for their misspellings.  The lexicon forms a trie, which is intersected with Levenshtein automata for one
 edit.  The result is a single table of states that reads all words of a text at
 once and drops most of them after a few letters.
 
@@ -74,7 +75,7 @@ def learn_lexicon(labelled: DataFrame, base: float) -> list[tuple[str, bool]]:
     found = sorted((r.form, r.stem) for r in pure.select("form", "stem").collect())
     stems = sorted((f for f, stem in found if stem), key=len)
     stems = [s for i, s in enumerate(stems) if not any(s.startswith(t) for t in stems[:i])]
-    return [(s, True) for s in stems] + [(w, False) for w, stem in found if not stem and not any(w.startswith(s) for s in stems)]
+    return [(s, True) for s in stems] + [(w, False) for w, stem in found if not stem]
 
 
 @dataclass
@@ -91,7 +92,7 @@ class Matcher:
     accepts: np.ndarray = None
 
     def __post_init__(self):
-        children, entry = [{}], {}
+        children, stems, words = [{}], {}, {}
         for number, (form, stem) in enumerate(self.lexicon):
             node = 0
             for letter in form:
@@ -100,13 +101,14 @@ class Matcher:
                     children[node][letter] = len(children)
                     children.append({})
                 node = children[node][letter]
-            entry[node] = (number, stem, len(form) >= FUZZY_LETTERS and not stem)
+            (stems if stem else words)[node] = number
+        fuzzy = {node: number for node, number in words.items() if len(self.lexicon[number][0]) >= FUZZY_LETTERS}
         letters = [None, None, *self.classes]  # class 0 ends a word, class 1 is any other letter
 
         def step(state: frozenset, letter: str | None) -> frozenset:
             out = set()
             for node, errors in state:
-                if errors == 0 and node in entry and entry[node][1]:
+                if errors == 0 and node in stems:
                     return frozenset({(node, 0)})  # a stem matches whatever follows
                 if letter in children[node]:
                     out.add((children[node][letter], errors))
@@ -119,8 +121,9 @@ class Matcher:
             return frozenset(out - {(n, 1) for n, e in out if e == 0})
 
         def accept(state: frozenset) -> int:
-            ends = [2 * entry[n][0] + e for n, e in state if n in entry and (e == 0 or entry[n][2])]
-            ends += [2 * entry[c][0] + 1 for n, e in state if e == 0 for c in children[n].values() if c in entry and entry[c][2]]
+            ends = [2 * exact[n] for exact in (words, stems) for n, e in state if e == 0 and n in exact]
+            ends += [2 * fuzzy[n] + 1 for n, e in state if e == 1 and n in fuzzy]
+            ends += [2 * fuzzy[c] + 1 for n, e in state if e == 0 for c in children[n].values() if c in fuzzy]
             return min(ends, key=lambda a: (a & 1, a), default=-1)
 
         start = frozenset({(0, 0)})

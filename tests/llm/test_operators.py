@@ -99,6 +99,16 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).score("a") < 0.3
 
 
+def test_words_with_a_learned_stem_are_found_misspelled(spark):
+    matcher = toxicity.Matcher([("grump", True), ("grump", False), ("grumpy", False)])
+    assert sorted(matcher.hits("grumpiest grump grumpy grimp gumpy grunpy trumpet")[1].tolist()) == [0, 0, 0, 3, 5, 5]
+    chance = random.Random(5)
+    text = lambda i: " ".join(chance.choices("abcdefghijklm", k=30) + ["gribble" + ["r", "d", "s"][i // 4 % 3]] * (i % 4 == 0) + chance.choices("nopqrstuvw", k=9))
+    model = toxicity.fit(spark.createDataFrame([(text(i), int(i % 4 == 0)) for i in range(200)], "text string, toxic int"))
+    assert any(stem for _, stem in model.matcher.lexicon)
+    assert model.score("a grubbler b") >= 0.3 > model.score("a b c")
+
+
 def test_an_ordinary_word_spares_only_its_own_spelling(spark):
     chance = random.Random(5)
     text = lambda word: " ".join(chance.choices("abcdefghijklm", k=30) + [word] + chance.choices("nopqrstuvw", k=9))
