@@ -6,9 +6,9 @@ It is merge-joined with itself at adjacent positions, which gives the occurrence
 phrases one word longer; those are grouped and counted, and a semi-join with the
 frequent groups leaves the relation for the next length.
 
-* A row of the relation holds a block of texts of one language: its frequent words,
-  their positions (consecutive within a piece, with a gap between pieces) and how long
-  a frequent phrase starts at each.  Ordered rows make the merge-join a comparison of
+* A row of the relation holds some hundred frequent words of one language, their
+  positions (consecutive within a piece, with a gap between pieces) and how long a
+  frequent phrase starts at each.  No phrase crosses the end of a row.  Ordered rows make the merge-join a comparison of
   neighbours, so occurrences are never shuffled; only counts are, summed up per task.
 * The semi-join uses a bitmap of hashed phrases of at most ``FILTER_BITS`` bits, whatever
   the number of frequent phrases.  What passes by chance only costs time: a last pass counts all
@@ -36,6 +36,8 @@ REPORTED = 2000
 COVERED = 100  # percent of a phrase's occurrences inside a longer candidate at which it is left out
 FILTER_BITS = 1 << 28
 BLOCK_BYTES = 1 << 22
+ROW_WORDS = 512
+READ_ROWS = 1024
 UNKNOWN_LANGUAGE = "und"
 
 _BREAKS = np.zeros(256, bool)
@@ -136,17 +138,29 @@ def phrase_keys(keys: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
 _RELATION = "lang string, key array<long>, at array<int>, reach array<tinyint>"
 
 
-def _relation_row(language: str, keys: np.ndarray, at: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
-    one = lambda values, dtype: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values.astype(dtype)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([language]), one(keys.view(np.int64), np.int64), one(at, np.int32), one(reach, np.int8)], ["lang", "key", "at", "reach"])
+def _cuts(at: np.ndarray) -> np.ndarray:
+    """Where to start rows of about ``ROW_WORDS`` words: only between words that do not follow one another."""
+    gaps = np.flatnonzero(np.diff(at) != 1) + 1
+    wanted = np.searchsorted(gaps, np.arange(ROW_WORDS, len(at), ROW_WORDS))
+    return np.unique(np.r_[0, gaps[wanted[wanted < len(gaps)]]])
 
 
-def _read_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+def _relation_rows(starts: np.ndarray, languages: np.ndarray, keys: np.ndarray, at: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
+    """Rows from each of ``starts`` up to the next; the other arguments have one entry per word."""
+    starts = starts[starts < len(at)]
+    offsets = pa.array(np.r_[starts, len(at)], pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (keys.view(np.int64), at.astype(np.int32), reach.astype(np.int8)))
+    return pa.RecordBatch.from_arrays([pa.array(languages[starts], pa.string()), *lists], ["lang", "key", "at", "reach"])
+
+
+def _read_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Language, key, position and reach of the words of many rows; positions of different rows lie far apart."""
     for batch in batches:
-        for i, language in enumerate(batch.column(0).to_pylist()):
-            keys, at, reach = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (1, 2, 3))
-            yield language, keys.view(np.uint64), at, reach
+        for start in range(0, batch.num_rows, READ_ROWS):
+            language, *lists = batch.slice(start, READ_ROWS).columns
+            keys, at, reach = (c.flatten().to_numpy(zero_copy_only=False) for c in lists)
+            row = np.repeat(np.arange(len(language)), lists[0].value_lengths().to_numpy(zero_copy_only=False))
+            yield np.array(language.to_pylist(), object)[row], keys.view(np.uint64), at + (row << 32), reach
 
 
 def frequent_words(texts: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -157,7 +171,7 @@ def frequent_words(texts: DataFrame, bits: np.ndarray) -> DataFrame:
             hashes, at, _, _ = words(text)
             keys = mix(hashes + seed)
             kept = passes(bits, keys)
-            yield _relation_row(language, keys[kept], at[kept], np.ones(kept.sum()))
+            yield _relation_rows(_cuts(at[kept]), np.full(kept.sum(), language, object), keys[kept], at[kept], np.ones(kept.sum()))
 
     return texts.mapInArrow(read, _RELATION)
 
@@ -183,7 +197,7 @@ def semi_join(relation: DataFrame, length: int, bits: np.ndarray) -> DataFrame:
     """The relation with ``reach`` raised to ``length`` where a frequent phrase starts, without words that no frequent phrase covers."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, keys, at, reach in _read_relation(batches):
+        for languages, keys, at, reach in _read_relation(batches):
             first = extended(at, reach, length)
             first = first[passes(bits, phrase_keys(keys, first, length))]
             reach = reach.copy()
@@ -192,7 +206,8 @@ def semi_join(relation: DataFrame, length: int, bits: np.ndarray) -> DataFrame:
             for i in range(length):
                 inside = starts[reach[starts] > i]
                 kept[inside + i] = True
-            yield _relation_row(language, keys[kept], at[kept], reach[kept])
+            starts = np.flatnonzero(np.diff(at[kept] >> 32, prepend=-1))
+            yield _relation_rows(starts, languages[kept], keys[kept], at[kept] & 0xFFFFFFFF, reach[kept])
 
     return relation.mapInArrow(join, _RELATION)
 
@@ -201,13 +216,13 @@ def phrase_counts(relation: DataFrame, longest: int, min_count: int) -> DataFram
     """``lang``, ``words`` (their keys) and number ``n`` of all frequent phrases of two or more words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, keys, _, reach in _read_relation(batches):
+        for languages, keys, _, reach in _read_relation(batches):
             for length in range(2, longest + 1):
                 first = np.flatnonzero(reach >= length)
                 _, index, n = np.unique(phrase_keys(keys, first, length), return_index=True, return_counts=True)
                 members = keys.view(np.int64)[first[index][:, None] + np.arange(length)]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * length, pa.int32()), pa.array(members.ravel()))
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(n), pa.string()), lists, pa.array(n)], ["lang", "words", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(languages[first[index]], pa.string()), lists, pa.array(n)], ["lang", "words", "n"])
 
     return relation.mapInArrow(count, "lang string, words array<long>, n long").groupBy("lang", "words").agg(
         F.sum("n").alias("n")).where(F.col("n") >= min_count)
