@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesstar.operators import column_profile as _column_profile
 from salesstar.plans import analytics, baskets, quality, reports
@@ -70,6 +71,21 @@ def parse_customer_extract(spark: SparkSession, raw_dir: str) -> DataFrame:
     return accepted_rows(_landing(spark, raw_dir), "crm_cust_info")
 
 
+def file_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the CSV files of a delivery folder into bronze; every data line with its source and whether it was rejected."""
+    run = _pipeline.Run(spark, root)
+    try:
+        with run.step("bronze"):
+            return _pipeline.load_bronze_from_files(run, folder)
+    finally:
+        run.save_audit()
+
+
+def delivery_publication(spark: SparkSession, folder: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Take the CSV files of a delivery folder to a published star schema with reports; rows and sales of each published table."""
+    return _pipeline.publish_delivery(spark, folder, root, as_of)
+
+
 def silver_load(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
     """Write all six silver tables from the raw tables; rows written per table."""
     run = _pipeline.Run(spark, root, as_of)
@@ -94,14 +110,19 @@ def gold_build(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str
     return _pipeline.layer_rows(run, "gold")
 
 
+def _layers(audit: DataFrame) -> DataFrame:
+    """The tables of the three layers in an audit, without the reports published over them."""
+    return audit.where(F.col("layer") != "reports")
+
+
 def warehouse_refresh(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
-    """Refresh bronze, silver and gold in order; the run's audit per layer and table."""
-    return _pipeline.warehouse_refresh(spark, raw_dir, root, as_of)
+    """Refresh bronze, silver and gold in order and publish the result; layer, table, rows and status of every table."""
+    return _layers(_pipeline.warehouse_refresh(spark, raw_dir, root, as_of)).select("layer", "table_name", "rows", "status")
 
 
 def table_inventory(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
     """After a full refresh: layer, table name and row count of every table written."""
-    audit = _pipeline.warehouse_refresh(spark, raw_dir, root, as_of)
+    audit = _layers(_pipeline.warehouse_refresh(spark, raw_dir, root, as_of))
     return audit.select("layer", "table_name", audit["rows"].alias("row_count"))
 
 
@@ -511,14 +532,4 @@ def monthly_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = N
 
 def load_audit(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
     """Run a full refresh and return its complete audit, durations and errors included."""
-    run = _pipeline.Run(spark, root, as_of)
-    try:
-        with run.step("bronze"):
-            bronze = _pipeline.load_bronze(run, raw_dir)
-        with run.step("silver"):
-            silver = _pipeline.load_silver(run, bronze)
-        with run.step("gold"):
-            _pipeline.share_gold(spark, raw_dir, run, _pipeline.build_gold_layer(run, silver))
-    finally:
-        audit = run.save_audit()
-    return audit
+    return _pipeline.warehouse_refresh(spark, raw_dir, root, as_of)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +50,10 @@ class StoredGold:
         self._lock = threading.RLock()
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{self._folder}/{name}")
-        return self._spark.read.parquet(f"{self._folder}/{name}")
+        # a new folder for each attempt, so a failed write never stands in the way of the next
+        path = f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return self._spark.read.parquet(path)
 
     @cached_property
     def _customers(self) -> DataFrame:

@@ -65,7 +65,13 @@ def stage(df):
     return staged
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
 def discard(staged) -> None:
     """Remove the files of a table that ``stage`` returned, once nothing reads it any more."""
-    path = staged.sparkSession._jvm.org.apache.hadoop.fs.Path(staged.staged_path)
-    path.getFileSystem(staged.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    fs, path = file_system(staged.sparkSession, staged.staged_path)
+    fs.delete(path, True)

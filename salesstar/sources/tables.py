@@ -61,12 +61,12 @@ class Audit:
     rows: list[AuditRow] = field(default_factory=list)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        """The audit as a DataFrame, one row per table write in order."""
-        data = [(i + 1, r.layer, r.table_name, r.rows, r.rejected_rows, r.seconds, r.status, r.error)
+        """The audit as a DataFrame, one row per table write in order, all with the run's id."""
+        data = [(self.run_id, i + 1, r.layer, r.table_name, r.rows, r.rejected_rows, r.seconds, r.status, r.error)
                 for i, r in enumerate(self.rows)]
         return spark.createDataFrame(
             data,
-            "step int, layer string, table_name string, rows bigint, rejected_rows bigint, "
+            "run_id string, step int, layer string, table_name string, rows bigint, rejected_rows bigint, "
             "seconds double, status string, error string",
         )
 

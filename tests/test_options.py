@@ -56,10 +56,10 @@ def test_csv_files_round_trip(spark, scratch):
         with open(target, "w", newline="") as fh:
             fh.write("\n".join(texts) + "\n")
     run = pipeline.Run(spark, os.path.join(scratch, "csv-run"))
-    counts = pipeline.load_bronze_from_files(run, os.path.join(folder, "*", "*.csv")).collect()
-    expected = {r.file_path.rsplit("/", 1)[-1]: (r.rows_loaded, r.rows_rejected)
-                for r in pipeline.file_counts(lines).collect()}
-    assert {r.file_path.rsplit("/", 1)[-1]: (r.rows_loaded, r.rows_rejected) for r in counts} == expected
+    pipeline.load_bronze_from_files(run, folder)
+    counts = run.read("bronze", "_files").collect()
+    expected = {r.file_path: (r.rows_loaded, r.rows_rejected) for r in pipeline.file_counts(lines).collect()}
+    assert {r.file_path: (r.rows_loaded, r.rows_rejected) for r in counts} == expected
     for table in ("crm_sales_details", "crm_cust_info", "erp_loc_a101"):
         got = run.read("bronze", table)
         want = accepted_rows(lines, table, with_line_id=False)
