@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def next_start_minus_one_day(key: str, start: str, tiebreak: str | None = None) -> Column:
-    """End date of a version: the day before the next version's start of the same key.
+def with_next_start(df: DataFrame, key: str, start: str, tiebreak: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the start of the next version of the same key, NULL for the last.
 
-    Versions are ordered by ``start`` (NULL first), then ``tiebreak``; the last
-    version of a key gets NULL (still current).
+    Versions are ordered by ``start``, then ``tiebreak``, NULL first in both; a version
+    that starts with its successor gets its own start.  Only the distinct starts
+    of a key are sorted, so a key that holds a large share of the rows never
+    reaches one task whole: its rows are joined with those starts, and Spark splits
+    or broadcasts a skewed join.  ``df`` is read twice and must come from stored
+    tables, whose rows keep their order.
     """
-    order = [F.col(start).asc_nulls_first()]
-    if tiebreak:
-        order.append(F.col(tiebreak).asc_nulls_first())
-    w = Window.partitionBy(key).orderBy(*order)
-    return F.date_sub(F.to_date(F.lead(F.col(start)).over(w)), 1)
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    last = F.max(F.struct(F.col(tiebreak).isNotNull().alias("known"), F.col(tiebreak).alias("by"), "_row"))["_row"]
+    starts = rows.groupBy(F.col(key).alias("_key"), F.col(start).alias("_start")).agg(last.alias("_last"))
+    later = Window.partitionBy("_key").orderBy(F.col("_start").asc_nulls_first())
+    starts = starts.withColumn("_next", F.lead("_start").over(later))
+    return rows.join(starts, F.col(key).eqNullSafe(F.col("_key")) & F.col(start).eqNullSafe(F.col("_start"))).select(
+        *df.columns, F.when(F.col("_row") == F.col("_last"), F.col("_next")).otherwise(F.col(start)).alias(name))

@@ -8,7 +8,7 @@
   current product and its customer.
 
 Join plan: the two customer lookups are joined on one precomputed match key so
-the customers are shuffled once for both.  The category lookup is broadcast
+the customers are shuffled once for both, a key shared by very many of them in parts.  The category lookup is broadcast
 after its size is checked.  The fact keeps order lines on the probe side of
 left joins; AQE broadcasts a dimension that turns out small and splits a hot
 product or customer key, and NULL customer ids are spread over many tasks.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import match_key, prefer_source
 from salesstar.operators import assign_dense_key
-from salesstar.operators.joins import spread_null_key
+from salesstar.operators.joins import lookup_join, spread_null_key
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,9 @@ def customer_lookups(customers: DataFrame, demographics: DataFrame, locations: D
     keeps NULL lookup values; a key with several lookup rows repeats the
     customer once per combination.
     """
-    c = customers.withColumn("_k", match_key("cst_key"))
-    d = demographics.select(match_key("cid").alias("_dk"), F.col("bdate"), F.col("gen"))
-    lo = locations.select(match_key("cid").alias("_lk"), F.col("cntry"))
-    return (
-        c.join(d, c["_k"] == d["_dk"], "left")
-        .join(lo, c["_k"] == lo["_lk"], "left")
-        .drop("_k", "_dk", "_lk")
-    )
+    d = demographics.select(match_key("cid").alias("_k"), "bdate", "gen")
+    lo = locations.select(match_key("cid").alias("_k"), "cntry")
+    return lookup_join(customers.withColumn("_k", match_key("cst_key")), [d, lo], "_k").drop("_k")
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

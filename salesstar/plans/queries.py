@@ -11,15 +11,16 @@ tables directly.  ``as_of`` is the run's reference date, today by default.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstar.operators import column_profile as _column_profile
-from salesstar.plans import analytics, baskets, quality, reports
+from salesstar.plans import analytics, baskets, planning, quality, reports
 from salesstar.plans import pipeline as _pipeline
 from salesstar.plans.warehouse import open_warehouse
-from salesstar.sources import accepted_rows, read_raw, rejected_lines
+from salesstar.sources import accepted_rows, compare_tables, read_raw, rejected_lines
 
 AsOf = _dt.date | str | None
 
@@ -480,6 +481,28 @@ def products_bought_together(spark: SparkSession, raw_dir: str, as_of: AsOf = No
     return baskets.products_bought_together(_gold(spark, raw_dir, as_of))
 
 
+def dashboard_totals(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sales figures for every order year, country and category, with all subtotals."""
+    return planning.dashboard_totals(_gold(spark, raw_dir, as_of))
+
+
+def revenue_reconciliation(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Revenue from the source extract to the reports, each difference with its cause."""
+    return planning.revenue_reconciliation(_raw(spark, raw_dir, "crm_sales_details"), _gold(spark, raw_dir, as_of))
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Units expected per product and month, for the next twelve months and in hindsight for the last twelve."""
+    return planning.demand_forecast(_silver(spark, raw_dir)["silver_sales"], as_of)
+
+
+def delivery_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Records that the landed delivery would add, change or remove in the raw tables."""
+    landing, current = _landing(spark, raw_dir), _bronze(spark, raw_dir)
+    changes = [compare_tables(df, accepted_rows(landing, name, with_line_id=False), name) for name, df in current.items()]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def silver_acceptance(spark: SparkSession, raw_dir: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
     """Load silver, then judge the tables as stored: complete and standardised, or not."""
     run = _pipeline.Run(spark, root, as_of)

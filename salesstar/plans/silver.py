@@ -32,7 +32,7 @@ from salesstar.functions import (
     strip_prefix,
     trim_spaces,
 )
-from salesstar.operators import keep_latest, next_start_minus_one_day
+from salesstar.operators import keep_latest, with_next_start
 
 # silver table -> the bronze table it cleanses (silver keeps the bronze names).
 SILVER_OF_BRONZE = {
@@ -65,7 +65,7 @@ def silver_products(raw: DataFrame) -> DataFrame:
     The exported end date is discarded: a version ends the day before the next
     version of the same raw key starts, and the last version stays open.
     """
-    return raw.select(
+    return with_next_start(raw, "prd_key", "prd_start_dt", tiebreak="prd_id", name="_next").select(
         F.col("prd_id"),
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
@@ -73,7 +73,7 @@ def silver_products(raw: DataFrame) -> DataFrame:
         fill_default("prd_cost", 0).alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        next_start_minus_one_day("prd_key", "prd_start_dt", tiebreak="prd_id").alias("prd_end_dt"),
+        F.date_sub(F.to_date("_next"), 1).alias("prd_end_dt"),
     )
 
 

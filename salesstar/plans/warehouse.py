@@ -51,7 +51,7 @@ class StoredGold:
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         # a new folder for each attempt, so a failed write never stands in the way of the next
-        path = f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder}/{name}/{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
         return self._spark.read.parquet(path)
 

@@ -3,6 +3,7 @@
 from salesstar.sources.landing import (
     SOURCE_FILES,
     accepted_rows,
+    compare_tables,
     file_counts,
     parse_lines,
     read_csv_source,
@@ -22,7 +23,7 @@ from salesstar.sources.tables import (
 )
 
 __all__ = [
-    "Audit", "AuditRow", "SOURCE_FILES", "accepted_rows", "file_counts", "new_run_id",
+    "Audit", "AuditRow", "SOURCE_FILES", "accepted_rows", "compare_tables", "file_counts", "new_run_id",
     "parse_lines", "read_csv_source", "read_raw", "read_raw_tables", "read_table", "read_text_files",
     "rejected_lines", "source_table", "write_table", "write_tables",
 ]
