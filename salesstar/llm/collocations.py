@@ -6,7 +6,7 @@ It is merge-joined with itself at adjacent positions, which gives the occurrence
 phrases one word longer; those are grouped and counted, and a semi-join with the
 frequent groups leaves the relation for the next length.
 
-* A row of the relation holds some hundred frequent words of one language, their
+* A row of the relation holds about a hundred frequent words of one language, their
   positions (consecutive within a piece, with a gap between pieces) and how long a
   frequent phrase starts at each.  No phrase crosses the end of a row.  Ordered rows make the merge-join a comparison of
   neighbours, so occurrences are never shuffled; only counts are, summed up per task.
@@ -36,8 +36,8 @@ REPORTED = 2000
 COVERED = 100  # percent of a phrase's occurrences inside a longer candidate at which it is left out
 FILTER_BITS = 1 << 28
 BLOCK_BYTES = 1 << 22
-ROW_WORDS = 512
-READ_ROWS = 1024
+ROW_WORDS = 128
+READ_ROWS = 4096
 UNKNOWN_LANGUAGE = "und"
 
 _BREAKS = np.zeros(256, bool)
