@@ -12,7 +12,9 @@ meet under every one of them are compared:
    by a hash; then by frequency and another hash.  Documents that share a prefix
    shingle fall into one group, and each order splits the groups of the last.
 
-Within the final groups all pairs are verified exactly, in blocks.  Equal sets
+Unlike documents can be chained into one large group by shingles that each link a few
+of them.  Where that costs less, only documents that share a prefix shingle are
+compared, not the whole group.  All these pairs are verified exactly, in blocks.  Equal sets
 are one node throughout, so copies cost nothing however many there are.
 
 Null and empty texts have no shingles and link with nothing.  A document without
@@ -92,8 +94,8 @@ def candidate_sets(summaries: DataFrame, threshold: Fraction) -> DataFrame:
     ).select("digest", "n_shingles", "first._doc", "first._print")
 
 
-def split_groups(postings: DataFrame, seed: int, threshold: Fraction) -> DataFrame:
-    """``digest`` and ``group`` of the sets that share a prefix shingle with another of their group, under one order."""
+def split_groups(postings: DataFrame, seed: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """``digest`` and ``group`` of the sets that share a prefix shingle with another of their group, under one order; and those shingles."""
     frequency = postings.groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("n"))
     placed = postings.join(frequency, ["group", "shingle"]).groupBy("group", "digest").agg(
         F.array_sort(F.collect_list(F.struct("n", F.xxhash64(F.lit(seed), "shingle").alias("h"), "shingle"))).alias("shingles"))
@@ -102,8 +104,25 @@ def split_groups(postings: DataFrame, seed: int, threshold: Fraction) -> DataFra
     met = stage(prefix.where("s.n > 1").select("group", "digest", F.col("s.shingle").alias("shingle")))
     hubs = met.groupBy("group", "shingle").agg(F.min("digest").alias("hub"))
     groups = connected_components(met.join(hubs, ["group", "shingle"]).select(F.col("digest").alias("a"), F.col("hub").alias("b")))
-    return groups.select(F.col("node").alias("digest"), F.col("component").alias("group")).unionByName(
+    named = groups.select(F.col("node").alias("digest"), F.col("component").alias("group")).unionByName(
         groups.select(F.col("component").alias("digest"), F.col("component").alias("group")).distinct())
+    return named, met.select("digest", "shingle")
+
+
+def comparison_units(groups: DataFrame, met: DataFrame) -> DataFrame:
+    """``digest`` and ``group`` of what to compare: whole groups, or the sets behind each shared shingle where that is fewer pairs.
+
+    Shingles shared by exactly the same sets count once.
+    """
+    placed = stage(met.join(groups, "digest"))
+    shared = placed.groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("digest")).alias("members"))
+    shared = shared.groupBy("group", "members", "n").agg(F.min("shingle").alias("shingle"))
+    pairs = lambda n: F.pow(F.col(n).cast("double"), 2)
+    narrow = shared.groupBy("group").agg(F.sum(pairs("n")).alias("narrow"))
+    chained = stage(groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")).join(narrow, "group").where(F.col("narrow") < pairs("size")).select("group"))
+    behind = placed.join(chained, "group", "left_semi").join(shared, ["group", "shingle"], "left_semi")
+    return groups.join(chained, "group", "left_anti").select("digest", "group").unionByName(
+        behind.select("digest", F.xxhash64("group", "shingle").alias("group")))
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray], threshold: Fraction) -> np.ndarray:
@@ -180,9 +199,10 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, threshold: float = TH
     grouped = sets.withColumn("group", F.lit(0).cast("long"))
     for seed in ORDERS:
         postings = grouped.select("group", "digest", F.explode("shingles").alias("shingle"))
-        grouped = sets.join(split_groups(postings, seed, limit), "digest")
+        groups, met = split_groups(postings, seed, limit)
+        grouped = sets.join(groups, "digest")
 
-    links = verified_links(grouped, limit)
+    links = verified_links(sets.join(comparison_units(groups, met), "digest"), limit)
     classes = connected_components(links).select(F.col("node").alias("digest"), F.col("component").alias("_class"))
     members = summaries.select("_doc", "_print", "n_shingles", "digest").distinct().join(classes, "digest", "left").withColumn(
         "_class", F.coalesce("_class", "digest"))

@@ -4,8 +4,8 @@ A rotation learned from a bounded sample turns every vector into a balanced
 binary code.  Several tables each index some bits of the code; two vectors are
 candidates if they agree on all bits of any table.  The number of bits grows
 with the number of vectors, so buckets keep their size, and the number of tables
-follows from the wanted recall: vectors at the threshold's angle differ in each
-bit with a known chance.  Candidates are ranked again by the cosine of the
+follows from the wanted recall and from how often a bit is equal for partners at the
+threshold's angle, tried on the sample.  Candidates are ranked again by the cosine of the
 original vectors.  A pair is counted in the first table where it meets.
 
 Buckets are compared in blocks; what leaves a block is a count per vector and
@@ -27,6 +27,7 @@ from salesstar.llm.blocks import pair_blocks
 from salesstar.llm.components import connected_components
 from salesstar.llm.near_copies import spanning_links
 from salesstar.llm.nearest import usable
+from salesstar.llm.sampling import hash_sample
 from salesstar.session import stage
 
 THRESHOLD = 0.98
@@ -34,6 +35,7 @@ SAMPLE_ROWS = 20_000
 BUCKET_ROWS = 4_096
 BLOCK_ROWS = 1_024
 MISSED = 0.001
+LINKS = "a long, b long, n long"
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -48,10 +50,20 @@ def learn_rotation(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np
     return mean, axes @ rotation
 
 
-def table_bits(total: int, dim: int, threshold: float) -> np.ndarray:
-    """The code bits of each table: one line per table."""
+def agreement(points: np.ndarray, mean: np.ndarray, projection: np.ndarray, threshold: float) -> float:
+    """How often a code bit is equal for two vectors of just the ``threshold``'s cosine, tried on partners made for ``points``."""
+    away = np.random.default_rng(3).normal(size=points.shape)
+    away -= (away * points).sum(1)[:, None] * points
+    away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
+    partners = threshold * points + math.sqrt(1 - threshold**2) * away
+    codes = [(side - mean) @ projection >= 0 for side in (points, partners)]
+    return float((codes[0] == codes[1]).mean())
+
+
+def table_bits(total: int, dim: int, equal: float) -> np.ndarray:
+    """The code bits of each table, one line per table, if near vectors have a share of ``equal`` bits in common."""
     bits = min(dim, max(1, math.ceil(math.log2(max(2, total / BUCKET_ROWS)))))
-    agree = (1 - math.acos(threshold) / math.pi) ** bits
+    agree = min(max(equal, 0.5) ** bits, 1 - 1e-9)
     tables = max(2, math.ceil(math.log(MISSED) / math.log(1 - agree)))
     chance = np.random.default_rng(9)
     order = np.concatenate([chance.permutation(dim) for _ in range(-(-tables * bits // dim) + 1)])
@@ -60,17 +72,23 @@ def table_bits(total: int, dim: int, threshold: float) -> np.ndarray:
 
 
 def linked_vectors(nodes: DataFrame, threshold: float) -> DataFrame:
-    """For ``nodes`` (``node``, ``copies``, ``label``, ``embedding``): rows ``a``, ``n`` that add up to links, and links ``a``, ``b``."""
-    schema = "a long, b long, n long"
-    total = nodes.count()
-    first = nodes.select(F.size("embedding").alias("d")).groupBy("d").count().orderBy(F.desc("count"), "d").first()
-    if first is None:
-        return nodes.sparkSession.createDataFrame([], schema)
-    dim = first[0]
-    sample = nodes.where(F.size("embedding") == dim).orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("embedding").toPandas()
+    """For ``nodes`` (``node``, ``copies``, ``label``, ``embedding``): rows with equal ``a`` and ``b`` whose ``n`` add up to links, and links ``a``, ``b``.
+
+    Vectors of different lengths, as of different models, have codes of their own.
+    """
+    found = nodes.sparkSession.createDataFrame([], LINKS)
+    for dim, total in nodes.groupBy(F.size("embedding")).count().collect():  # one row per length
+        found = found.unionByName(linked_vectors_of(nodes.where(F.size("embedding") == dim), dim, total, threshold))
+    return found
+
+
+def linked_vectors_of(nodes: DataFrame, dim: int, total: int, threshold: float) -> DataFrame:
+    """The links among the ``total`` vectors of one length."""
+    sample = hash_sample(nodes, "node", SAMPLE_ROWS).select("embedding").toPandas()
     points = np.stack(sample.embedding).astype(np.float64)
-    mean, projection = learn_rotation(points / np.linalg.norm(points, axis=1)[:, None])
-    tables = table_bits(total, dim, threshold)
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    mean, projection = learn_rotation(points)
+    tables = table_bits(total, dim, agreement(points, mean, projection, threshold))
 
     def encode(batches):
         for rows in batches:
@@ -83,7 +101,7 @@ def linked_vectors(nodes: DataFrame, threshold: float) -> DataFrame:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         left, right = (rows[rows._block == rows[side].iloc[0]] for side in ("_left", "_right"))
         if not len(left) or not len(right):
-            return pd.DataFrame({"a": [], "b": [], "n": []})
+            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
         x, y = (np.stack(side.embedding).astype(np.float64) for side in (left, right))
         cosine = (x @ y.T) / np.linalg.norm(x, axis=1)[:, None] / np.linalg.norm(y, axis=1)
         hit = cosine >= threshold
@@ -94,14 +112,14 @@ def linked_vectors(nodes: DataFrame, threshold: float) -> DataFrame:
         hit[i[~earlier], j[~earlier]] = False
         a, b = left.node.to_numpy(), right.node.to_numpy()
         counts = [(a, hit @ right.copies.to_numpy()), (b, hit.T @ left.copies.to_numpy())]
-        out = [(node, None, n) for side, many in counts for node, n in zip(side.tolist(), many.tolist()) if n]
+        out = [(node, node, n) for side, many in counts for node, n in zip(side.tolist(), many.tolist()) if n]
         out += [(p, q, 0) for p, q in spanning_links(a, b, hit)]
-        return pd.DataFrame(out, columns=["a", "b", "n"]).astype("Int64")
+        return pd.DataFrame(out, columns=["a", "b", "n"], dtype="int64")
 
-    coded = nodes.where(F.size("embedding") == dim).mapInPandas(encode, nodes.withColumn("keys", F.array(F.lit(0).cast("long"))).schema)
+    coded = nodes.mapInPandas(encode, nodes.withColumn("keys", F.array(F.lit(0).cast("long"))).schema)
     placed = stage(coded).select("*", F.posexplode("keys").alias("table", "bucket"))
     units = pair_blocks(placed, ["label", "table", "bucket"], "node", BLOCK_ROWS)
-    return units.groupBy("label", "table", "bucket", "_left", "_right").applyInPandas(compare, schema)
+    return units.groupBy("label", "table", "bucket", "_left", "_right").applyInPandas(compare, LINKS)
 
 
 def group_near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,7 +134,7 @@ def group_near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> Data
         .agg(F.count(F.lit(1)).alias("copies"), F.min("_id").alias("first")))
     found = stage(linked_vectors(nodes.drop("first"), threshold))
     counts = found.where("n > 0").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-    groups = connected_components(found.where("b IS NOT NULL").select("a", "b"))
+    groups = connected_components(found.where("a != b").select("a", "b"))
     members = nodes.select("node", "copies", "first").join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     names = members.groupBy("_group").agg(F.min("first").alias("_name"))
     looked_up = members.join(counts, "node", "left").join(names, "_group").select(

@@ -30,7 +30,8 @@ TREE_ROWS = 32_768
 PAGE_ROWS = 256
 QUERY_ROWS = 1_024
 PAGE_SCHEMA = "dim int, tree int, node int, parent int, leaf boolean, lift double, center array<double>, radius double, to_parent double, ids array<long>, vectors binary, distances array<double>"
-SLACK = 1e-3  # far above rounding errors of distances, far below the gap of whole-number scores
+SLACK = 1e-3  # above the rounding errors of distances between ordinary vectors
+RELATIVE_SLACK = 1e-6  # the same for large components, as a share of the vectors' length
 
 
 def usable(vector: Column) -> Column:
@@ -51,6 +52,18 @@ def _cluster(points: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray
     return [part for g in groups for part in _cluster(points, g, size)]
 
 
+def narrow(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers in 32 bits where all fit, else in 64."""
+    small = vectors.astype(np.int32)
+    return small if np.array_equal(small, vectors) else vectors.astype(np.int64)
+
+
+def widen(page, dim: int) -> np.ndarray:
+    """The vectors of a page that ``narrow`` stored."""
+    size = len(page.vectors) // (len(page.ids) * dim)
+    return np.frombuffer(page.vectors, np.dtype(f"i{size}")).reshape(-1, dim).astype(np.int64)
+
+
 def build_tree(ids: np.ndarray, vectors: np.ndarray, page_rows: int = PAGE_ROWS) -> list[tuple]:
     """The pages of one tree; upper pages route to ``page_rows`` pages below them."""
     norms = (vectors.astype(np.float64) ** 2).sum(1)
@@ -60,7 +73,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, page_rows: int = PAGE_ROWS)
     for rows in _cluster(points, np.arange(len(ids)), page_rows):
         center = points[rows].mean(0)
         distances = np.sqrt(((points[rows] - center) ** 2).sum(1))
-        pages.append((center, distances.max(), ids[rows], vectors[rows].astype(np.int32).tobytes(), distances))
+        pages.append((center, distances.max(), ids[rows], narrow(vectors[rows]).tobytes(), distances))
     centers = np.array([p[0] for p in pages])
     out, node = [], 0
     for group in _cluster(centers, np.arange(len(pages)), 16):
@@ -81,7 +94,7 @@ class Tree:
 
     def __init__(self, pages: pd.DataFrame, dim: int):
         self.pages = {p.node: p for p in pages.itertuples()}
-        self.vectors = {n: np.frombuffer(p.vectors, np.int32).reshape(-1, dim).astype(np.int64) for n, p in self.pages.items() if p.leaf}
+        self.vectors = {n: widen(p, dim) for n, p in self.pages.items() if p.leaf}
         self.children: dict[int, list] = {}
         for p in self.pages.values():
             self.children.setdefault(p.parent, []).append(p.node)
@@ -91,16 +104,17 @@ class Tree:
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best entries but ``own``; ties go to smaller ids."""
-        norm, target = float(query @ query) + self.lift, np.r_[query.astype(np.float64), 0.0]
+        norm, target = float(np.square(query.astype(np.float64)).sum()) + self.lift, np.r_[query.astype(np.float64), 0.0]
+        slack = max(SLACK, RELATIVE_SLACK * np.sqrt(norm))
         ids, scores, reach = np.zeros(0, np.int64), np.zeros(0, np.int64), np.inf
         queue = [(0.0, -1, 0.0)]
         while queue:
             bound, node, away = heapq.heappop(queue)
-            if bound > reach + SLACK:
+            if bound > reach + slack:
                 break
             if node in self.vectors:
                 page = self.pages[node]
-                near = np.abs(away - page.distances) <= reach + SLACK
+                near = np.abs(away - page.distances) <= reach + slack
                 found = page.ids[near]
                 score = self.vectors[node][near] @ query
                 other = found != own
@@ -111,7 +125,7 @@ class Tree:
                     reach = np.sqrt(max(0.0, norm - 2.0 * scores[-1]))
                 continue
             centers, radii, to_parent = self.routes[node]
-            open_ = np.flatnonzero(np.abs(away - to_parent) - radii <= reach + SLACK) if node >= 0 else np.arange(len(radii))
+            open_ = np.flatnonzero(np.abs(away - to_parent) - radii <= reach + slack) if node >= 0 else np.arange(len(radii))
             distances = np.sqrt(((centers[open_] - target) ** 2).sum(1))
             for i, d in zip(open_.tolist(), distances.tolist()):
                 heapq.heappush(queue, (max(0.0, d - radii[i]), self.children[node][i], d))
@@ -129,7 +143,10 @@ def index_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def search_top(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best other vectors for each query."""
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best other vectors for each query.
+
+    Scores must fit into 64 bits, as components below about 10**8 / ``scale`` ensure.
+    """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     rows = stage(
         vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull() & (F.size("embedding") > 0))

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.llm.sampling import hash_sample
 from salesstar.session import stage
 
 TRAINING_DOCUMENTS = 20_000  # most labelled texts that the lexicon is learned from
@@ -206,9 +207,9 @@ class ToxicityModel:
 
 
 def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn lexicon and weights from at most ``documents`` rows (``text``, ``toxic``), chosen by a hash."""
+    """Learn lexicon and weights from about ``documents`` distinct rows (``text``, ``toxic``), chosen by a hash; from all if fewer."""
     known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select(F.xxhash64("text").alias("key"), "text", "toxic")
-    sample = stage(known.dropDuplicates(["key"]).orderBy("key").limit(documents))
+    sample = stage(hash_sample(known, "key", documents).dropDuplicates(["key"]))
     base = sample.agg(F.avg("toxic")).first()[0] or 0.0
     matcher = Matcher(learn_lexicon(sample.repartition("key"), base))
     shared = sample.sparkSession.sparkContext.broadcast(matcher)

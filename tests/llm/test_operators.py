@@ -170,14 +170,77 @@ def test_near_copies(docs, rows):
     assert near_copies.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_equal_brute_force(spark):
+    """Families of texts with more and more changed words, and texts chained by sentences that a few of them share."""
+    chance = random.Random(8)
+    word = lambda: "".join(chance.choices("abcdefgh", k=5))
+    texts = []
+    for _ in range(12):
+        base = [word() for _ in range(chance.randint(4, 150))]
+        for _ in range(chance.randint(1, 12)):
+            texts.append(" ".join(base))
+            if chance.random() < 0.7:
+                base = [*base]
+                base[chance.randrange(len(base))] = word()
+    sentences = [" ".join(word() for _ in range(20)) for _ in range(160)]
+    texts += [" ".join(sentences[(i + k * 37) % 160] for k in range(4)) for i in range(120)]
+    shingles = [{tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j in range(i):
+            if 100 * len(a & shingles[j]) >= 90 * len(a | shingles[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_copies.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group)) and len({r.n_shingles for r in found}) > 5
+
+
+def test_chained_documents_are_not_compared_all_with_all(spark):
+    pairs = [(i, s) for i in range(1500) for s in (i, (i + 1) % 1500)]  # each shingle links two neighbours of a ring
+    groups = spark.createDataFrame([(i, 0) for i in range(1500)], "digest long, group long")
+    units = near_copies.comparison_units(groups, spark.createDataFrame(pairs, "digest long, shingle long")).groupBy("group").count().collect()
+    assert len(units) == 1500 and {r["count"] for r in units} == {2}
+    everywhere = spark.createDataFrame([(i, s) for i in range(50) for s in range(9)], "digest long, shingle long")
+    units = near_copies.comparison_units(groups.where("digest < 50"), everywhere).groupBy("group").count().collect()
+    assert [r["count"] for r in units] == [50]
+
+
 def test_pipeline_links_one_changed_word_in_fifty(spark):
     words = [f"word{i}" for i in range(50)]
     pair = [(1, " ".join(words)), (2, " ".join([*words[:25], "changed", *words[26:]]))]
-    table = spark.createDataFrame(pair, "doc_id long, text string")
+    table = spark.createDataFrame(pair, "doc_id long, text string").withColumn("source", F.lit("a"))
     assert near_copies.group_near_copies(table, one_each=True).count() == 2
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [1]
 
 
+CLASHING = ("score", "kept", "n_removed", "component_id", "n_shingles", "size", "taken", "target", "source_size")
+
+
+def test_stages_keep_columns_that_are_named_like_results(spark, rows, tmp_path):
+    """Every stage but the last returns the columns it got, and its decision takes effect."""
+    chance = random.Random(9)
+    clean = [" ".join("".join(chance.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(120)]
+    texts = [t + " gribble" * (i % 4 == 0) for i, t in enumerate(clean)] + [clean[1], clean[2] + " x", "\ufffd" + clean[3][:300], None, ""]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    docs = docs.select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in CLASHING])
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(110)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    def run(apply):
+        out = apply(spark, docs, str(tmp_path))
+        assert out.schema.simpleString() == docs.schema.simpleString()
+        found = out.collect()
+        assert all(r[c] == f"{c}{r.doc_id}" for r in found for c in CLASHING) and all(r.n_chars == len(r.text or "") for r in found if r.text)
+        return {r.doc_id: r.text for r in found}, len(found)
+    kept, _ = run(corpus_pipeline.drop_toxic)
+    assert all(i not in kept for i in range(0, 120, 4)) and len(kept) >= 90
+    kept, _ = run(corpus_pipeline.drop_near_copies)
+    assert set(range(len(texts))) - set(kept) == {120, 121}
+    kept, number = run(corpus_pipeline.cut_repeated_strings)
+    assert number == len(texts) and kept[0] == texts[0] and kept[120] == "" and kept[122] == "\ufffd" and kept[123] is None
+    _, number = run(corpus_pipeline.mix)
+    assert number > 60
+
+
 def vectors(spark):
     chance = np.random.default_rng(4)
     base = chance.normal(size=(300, 16))
@@ -202,6 +265,32 @@ def test_nearest_vectors_are_exact(spark):
     assert nearest.search_top(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_with_large_components(spark):
+    rows = [(i, [float(i % 7), 3_000_000.0 if i == 4 else float(i), -1.5]) for i in range(40)]
+    found = nearest.search_top(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 8, k=3).collect()
+    whole = [[int(np.floor(1024 * x)) for x in v] for _, v in rows]
+    scores = sorted(((-sum(a * b for a, b in zip(whole[8], v)), i) for i, v in enumerate(whole) if i != 8))[:3]
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(k + 1, i, -s) for k, (s, i) in enumerate(scores)]
+
+
+def test_near_vectors_of_two_lengths_and_a_shared_direction(spark):
+    """Every group is found by brute force too; all vectors point much the same way, so their codes agree more by chance."""
+    chance, rows = np.random.default_rng(6), []
+    for size in (12, 12, 12, 20):
+        shared = chance.normal(size=size)
+        for _ in range(60):
+            base = shared * 2 + chance.normal(size=size)
+            rows += [(len(rows) + k, (base + chance.normal(size=size) * 0.12 * k).tolist(), 1) for k in range(3)]
+    unit = [np.array(v) / np.linalg.norm(v) for _, v, _ in rows]
+    links = np.array([[len(a) == len(b) and a @ b >= 0.98 for b in unit] for a in unit])
+    found = {r.vec_id: r for r in near_vectors.group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    for own in (range(540), range(540, 720)):
+        assert sum(found[i].n_links for i in own) >= 0.9 * (links[own].sum() - len(own)) > 0
+    lower = [min(np.flatnonzero(links[i])) for i in range(len(rows))]
+    assert all(found[i].component_id <= i and found[i].kept == (found[i].component_id == i) for i in range(len(rows)))
+    assert np.mean([found[i].component_id <= lower[i] for i in range(len(rows))]) >= 0.9
+
+
 def test_near_vectors(spark):
     base, table = vectors(spark)
     unit = base / np.linalg.norm(base, axis=1)[:, None]
