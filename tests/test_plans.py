@@ -17,7 +17,7 @@ SINGLE_TASK_OK = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "Take
 READ_ONLY_QUERIES = [
     name for name, fn in inspect.getmembers(queries, inspect.isfunction)
     if fn.__module__ == queries.__name__ and not name.startswith("_")
-    and name not in ("bronze_load", "silver_load", "gold_build", "warehouse_refresh", "table_inventory",
+    and name not in ("file_landing", "delivery_publication", "bronze_load", "silver_load", "gold_build", "warehouse_refresh", "table_inventory",
                      "load_audit", "silver_sales_stream", "monthly_sales_stream")
 ]
 
