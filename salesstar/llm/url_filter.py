@@ -2,12 +2,17 @@
 
 Hosts often run words together.  Unigram Viterbi splits each part of a host into
 the likeliest words, with word counts from the text of all pages.  Multinomial
-naive Bayes then scores host words and path words.  It learns from the URLs
-themselves: those that hold a term of ``UNWANTED`` stand for blocked ones, so
-words that keep company with such terms count too.
+naive Bayes then scores host words and path words.  It learns from the URLs that
+the rules decide, so a blocked site's other addresses are recognised by the words
+they share.  The part of a URL that made its rule fit teaches nothing: a blocked
+section of one site says nothing about that section's name elsewhere.  Both
+verdicts count as equally likely beforehand, since rules do not tell how common
+unwanted URLs are among the others.
 
 A null URL, or one without ``://``, has an empty host and path, fits no rule and
-is allowed.  Repeated rows get equal results.
+is allowed.  So is a URL without any word that the decided ones hold.  Repeated
+rows get equal results.  Columns named ``host``, ``path``, ``rule`` or ``verdict``
+are replaced.
 """
 
 from __future__ import annotations
@@ -35,12 +40,8 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-# Terms that mark hosts and paths as unwanted in training data.
-UNWANTED = (
-    "adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "malware", "nude", "phishing",
-    "pills", "poker", "porn", "sex", "slots", "spam", "torrent", "viagra", "warez", "xxx",
-)
-LONGEST_WORD = 20
+CERTAINTY = 0.9  # how sure naive Bayes must be before it blocks
+LONGEST_WORD = 63  # the most letters that a part of a host name may have
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,11 +52,12 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def best_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
-    """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
-    found = F.lit(None).cast("struct<rule:string,verdict:string>")
+    """The longest rule that fits, as a struct of its text, verdict, host and path; null if none does."""
+    found = F.lit(None).cast("struct<rule:string,verdict:string,host:string,path:string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
-        found = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
+        fields = {"rule": rule.host + rule.path, **rule._asdict()}
+        found = F.when(fits, F.struct(*[F.lit(fields[c]).alias(c) for c in ("rule", "verdict", "host", "path")])).otherwise(found)
     return found
 
 
@@ -73,17 +75,21 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
+def words_of(text: Column) -> Column:
+    """All runs of letters, repeated ones included."""
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), F.lit(0))
+
+
 def word_counts(pages: DataFrame) -> DataFrame:
-    """How often each lower-case word stands in the text of the pages."""
-    text = F.lower(F.regexp_replace("html", "<[^>]*>", " "))
-    return pages.select(F.explode(F.regexp_extract_all(text, F.lit("[a-z]+"), F.lit(0))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """How often each lower-case word that fits into a host name stands in the text of the pages."""
+    text = F.regexp_replace("html", "<[^>]*>", " ")
+    words = pages.select(F.explode(words_of(text)).alias("word")).where(F.length("word") <= LONGEST_WORD)
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     """``names`` (``name``, distinct) with ``words``; each name meets only the counts of words inside it."""
     total = counts.agg(F.sum("n")).first()[0] or 1
-    seeds = names.sparkSession.createDataFrame([(w, max(1, total // 100_000)) for w in UNWANTED], "word string, n long")
-    counts = counts.unionByName(seeds).groupBy("word").agg(F.sum("n").alias("n"))
     size = F.length("name")
     pieces = names.select("name", F.explode(F.sequence(F.lit(1), size)).alias("start")).select(
         "name", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), size - F.col("start") + 1))).alias("length"))
@@ -97,35 +103,45 @@ def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     return names.join(known, "name", "left").select("name", split("name", "known").alias("words"))
 
 
-def word_weights(urls: DataFrame) -> tuple[DataFrame, float]:
-    """Naive Bayes log odds per word for blocking, and the prior; ``urls`` has ``words`` and how many URLs share them, ``n``."""
-    marked = urls.withColumn("bad", F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED))).cast("int"))
-    all_, bad = marked.agg(F.sum("n"), F.sum(F.col("n") * F.col("bad"))).first()
-    counts = stage(marked.select("bad", "n", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum(F.col("n") * F.col("bad")).alias("bad"), F.sum(F.col("n") * (1 - F.col("bad"))).alias("good")))
-    words, n_bad, n_good = counts.agg(F.count(F.lit(1)), F.sum("bad"), F.sum("good")).first()
-    odds = F.log((F.col("bad") + 1) / F.lit((n_bad or 0) + words + 1)) - F.log((F.col("good") + 1) / F.lit((n_good or 0) + words + 1))
-    return counts.select("word", odds.alias("odds")), math.log(((bad or 0) + 1) / ((all_ or 0) - (bad or 0) + 1))
+def word_weights(urls: DataFrame) -> DataFrame:
+    """Naive Bayes log odds per word for blocking.
+
+    ``urls`` has ``words``, their ``verdict`` and how many URLs share both, ``n``.
+    Every word counts as seen once more than it was under either verdict, at the
+    rate of all words, so a word of allowed URLs alone never speaks for blocking.
+    """
+    counted = stage(urls.select("n", "verdict", F.explode("words").alias("word")).groupBy("word").agg(
+        *[F.sum(F.when(F.col("verdict") == v, F.col("n")).otherwise(0)).alias(v) for v in ("block", "allow")]))
+    block, allow = (n or 0 for n in counted.agg(F.sum("block"), F.sum("allow")).first())
+    rate = lambda verdict, n: F.log(F.col(verdict) * ((block + allow) / max(n, 1)) + 1)
+    return counted.select("word", (rate("block", block) - rate("allow", allow)).alias("odds"))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, certainty: float = CERTAINTY) -> DataFrame:
     """``pages`` (``url``, ``html``) with ``host``, ``path``, ``rule`` and ``verdict``; ``html`` is not returned."""
     host, path = split_url(F.col("url"))
     parsed = pages.drop("html", "host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
-    parsed = stage(parsed.withColumn("_tail", F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))))))
-    hosts = parsed.select("host").distinct()
-    named = hosts.select("host", F.explode(F.regexp_extract_all("host", F.lit("[a-z]+"), F.lit(0))).alias("name"))
-    split = stage(segment_names(named.select("name").distinct(), word_counts(pages)))
-    host_words = named.join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("_words"))
-
-    kinds = parsed.groupBy("host", "_tail").agg(F.count(F.lit(1)).alias("n")).join(host_words, "host", "left")
-    kinds = stage(kinds.select("host", "_tail", "n", F.concat(F.coalesce("_words", F.array().cast("array<string>")), "_tail").alias("words")))
-    odds, prior = word_weights(kinds)
-    scores = kinds.select("host", "_tail", F.explode("words").alias("word")).join(odds, "word").groupBy("host", "_tail").agg(F.sum("odds").alias("_score"))
-    rule = best_rule(F.col("host"), F.col("path"), rules)
-    judged = F.when(F.coalesce("_score", F.lit(0.0)) + prior > 0, "block").otherwise("allow")
-    return parsed.join(scores, ["host", "_tail"], "left").withColumn("_rule", rule).select(
-        *[c for c in parsed.columns if c != "_tail"], F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", judged).alias("verdict"))
+    kept = parsed.columns
+    past = lambda whole, fixed: F.length(whole) - F.coalesce(F.length(fixed), F.lit(0))
+    parsed = parsed.withColumn("_rule", best_rule(F.col("host"), F.col("path"), rules))
+    parsed = stage(parsed.withColumns({
+        "_site": F.left("host", past("host", "_rule.host")),
+        "_tail": F.array_sort(words_of(F.right("path", past("path", "_rule.path"))))}))
+
+    kinds = parsed.groupBy("_site", "_tail", F.col("_rule.verdict").alias("verdict")).agg(F.count(F.lit(1)).alias("n"))
+    named = kinds.select("_site").distinct().select("_site", F.explode(words_of(F.col("_site"))).alias("name"))
+    split = stage(segment_names(named.select("name").distinct(), stage(word_counts(pages))))
+    site_words = named.join(split, "name").groupBy("_site").agg(F.flatten(F.collect_list("words")).alias("_words"))
+    words = F.concat(F.coalesce("_words", F.array().cast("array<string>")), "_tail")
+    kinds = stage(kinds.join(site_words, "_site", "left").select("_site", "_tail", "verdict", "n", words.alias("words")))
+
+    odds = word_weights(kinds.where("verdict IS NOT NULL"))
+    open_words = kinds.where("verdict IS NULL").select("_site", "_tail", F.explode("words").alias("word"))
+    scores = open_words.join(odds, "word").groupBy("_site", "_tail").agg(F.sum("odds").alias("_score"))
+    judged = F.when(F.col("_score") > math.log(certainty / (1 - certainty)), "block").otherwise("allow")
+    decided = parsed.where("_rule IS NOT NULL").select(*kept, "_rule.rule", "_rule.verdict")
+    others = parsed.where("_rule IS NULL").join(scores, ["_site", "_tail"], "left")
+    return decided.unionByName(others.select(*kept, F.lit(None).cast("string").alias("rule"), judged.alias("verdict")))
 
 
 def page_verdicts(spark, folder: str) -> DataFrame:
