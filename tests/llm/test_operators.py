@@ -265,6 +265,30 @@ def test_nearest_vectors_are_exact(spark):
     assert nearest.search_top(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_over_many_regions(spark):
+    """Clusters far apart, many equal vectors and two lengths, in trees of a few rows each."""
+    chance, rows = np.random.default_rng(12), []
+    for size in (6, 6, 6, 9):
+        center = chance.normal(size=size) * 5
+        rows += [(len(rows) + i, (center + chance.normal(size=size) * (i >= 60)).tolist()) for i in range(150)]
+    found: dict = {}
+    for r in nearest.search_top(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 25 == 0, tree_rows=20).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    whole = [np.floor(np.array(v) * 1024).astype(int) for _, v in rows]
+    assert len(found) == 24
+    for query, best in found.items():
+        scores = sorted((-int(v @ whole[query]), i) for i, v in enumerate(whole) if i != query and len(v) == len(whole[query]))[:10]
+        assert sorted(best) == [(k + 1, i, -s) for k, (s, i) in enumerate(scores)]
+
+
+def test_queries_go_only_to_regions_that_can_hold_a_better_score(spark):
+    pivots, regions = {2: np.array([[10.0, 0.0], [0.0, 10.0], [-10.0, 0.0]])}, {2: [(0, 1.0, 2), (1, 1.0, 1), (2, 1.0, 1)]}
+    rows = [(1, 2, [10, 0], 0, 0, 95.0), (2, 2, [9, 0], 0, 1, None)]
+    asked = spark.createDataFrame(rows, "vec_id long, dim int, whole array<long>, region int, tree int, floor double")
+    found = sorted((r.vec_id, r.region, r.tree) for r in nearest.open_trees(asked, pivots, regions).collect())
+    assert found == [(1, 0, 1), (2, 0, 0), (2, 1, 0), (2, 2, 0)]
+
+
 def test_nearest_vectors_with_large_components(spark):
     rows = [(i, [float(i % 7), 3_000_000.0 if i == 4 else float(i), -1.5]) for i in range(40)]
     found = nearest.search_top(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 8, k=3).collect()
@@ -352,6 +376,19 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_without_a_rule_are_judged_by_what_decided_urls_share(spark):
+    """Blocked sites (made up for the test) share a word with an undecided one; letters inside another word do not count."""
+    urls = [f"http://casino{i}.freecasino.net/es/casino/{i}" for i in range(40)] + [f"http://garden{i}.com/roses" for i in range(60)]
+    asked = ["http://casinogarden.org/casino/casino", "http://freecasino.org/", "http://essex.gov/", "http://garden.org/roses", "http://a.net/fr/x", "http://b.org/es/"]
+    html = "<p>free casino garden roses essex sex</p>" * 20
+    table = [(i, u, html) for i, u in enumerate([*asked, *urls])]
+    pages = spark.createDataFrame(table, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert [found[i] for i in range(6)] == ["block", "block", "allow", "allow", "block", "allow"]
+    undecided = url_filter.judge_urls(pages.where("page_id < 4"))
+    assert {r.verdict for r in undecided.collect()} == {"allow"}  # nothing to learn from
+
+
 def test_components_of_chains_stars_and_rings(spark):
     from salesstar.llm.components import connected_components
     links = [(i, i + 1) for i in range(1, 30)] + [(100, k) for k in range(101, 120)] + [(205, 201), (201, 203), (203, 205), (7, 7)]
