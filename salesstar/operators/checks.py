@@ -50,13 +50,25 @@ def value_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence
     return stacked.groupBy("source_table", "column_name", "value").agg(F.count(F.lit(1)).alias(count_name))
 
 
-def count_matching(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
-    """(check_name, violations) rows for several row-level checks of one table, in one pass."""
+def count_matching(df: DataFrame, conditions: Mapping[str, object], unique: Mapping[str, str] | None = None) -> DataFrame:
+    """(check_name, violations) rows for several row-level checks of one table, in one pass.
+
+    ``unique`` may name one more check and its key column.  It counts the key
+    values on several rows, and the NULL key if present.
+    """
     names = list(conditions)
-    counts = df.agg(*[F.count_if(conditions[n]).alias(f"c{i}") for i, n in enumerate(names)])
-    return counts.select(F.stack(F.lit(len(names)), *[x for i, n in enumerate(names)
-                                                      for x in (F.lit(n), F.col(f"c{i}").cast("long"))])
-                         .alias("check_name", "violations"))
+    counts = [F.count_if(conditions[n]).alias(f"c{i}") for i, n in enumerate(names)]
+    if unique:
+        (name, key), = unique.items()
+        per_key = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"), *counts)
+        repeated = F.count_if((F.col("n") > 1) | F.col("key").isNull()).alias(f"c{len(names)}")
+        counted = per_key.agg(*[F.coalesce(F.sum(f"c{i}"), F.lit(0)).alias(f"c{i}") for i in range(len(names))], repeated)
+        names.append(name)
+    else:
+        counted = df.agg(*counts)
+    return counted.select(F.stack(F.lit(len(names)), *[x for i, n in enumerate(names)
+                                                       for x in (F.lit(n), F.col(f"c{i}").cast("long"))])
+                          .alias("check_name", "violations"))
 
 
 def count_violations(checks: Mapping[str, DataFrame]) -> DataFrame:

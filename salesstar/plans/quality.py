@@ -250,8 +250,8 @@ def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame
 def silver_quality_suite(silver: dict[str, DataFrame], as_of: _dt.date | str | None = None) -> DataFrame:
     """Violations per post-load correction check on the silver tables.
 
-    Row-level checks of one table are counted together in a single pass over
-    it; the key checks add one aggregation each.
+    All checks of one table are counted together in a single pass over it, so
+    lazily cleansed tables are derived once each.
     """
     cust, prod, sales = silver["silver_customers"], silver["silver_products"], silver["silver_sales"]
     demo = silver["silver_demographics"]
@@ -261,13 +261,13 @@ def silver_quality_suite(silver: dict[str, DataFrame], as_of: _dt.date | str | N
                   | q.isNull() | (q <= 0) | p.isNull() | (p <= 0))
     b = F.col("bdate")
     parts = [
-        count_violations({"customer_id_key": repeated_keys(cust, "cst_id"),
-                          "product_id_key": repeated_keys(prod, "prd_id")}),
-        count_matching(cust, {"customer_name_padding": is_padded("cst_firstname") | is_padded("cst_lastname")}),
+        count_matching(cust, {
+            "customer_name_padding": is_padded("cst_firstname") | is_padded("cst_lastname"),
+        }, unique={"customer_id_key": "cst_id"}),
         count_matching(prod, {
             "product_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "product_interval": F.col("prd_end_dt") < F.col("prd_start_dt"),
-        }),
+        }, unique={"product_id_key": "prd_id"}),
         count_matching(sales, {
             "sales_date_order": (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")),
             "sales_amounts": bad_amount,
