@@ -3,9 +3,9 @@
 Each hash adds to one cell in each of ``depth`` rows; the smallest of its cells
 is never below its true count.  Partitions send only the cells they touched,
 Spark adds them up, and what returns to the tasks is one bit per cell: whether
-it was hit at least twice.  These bits have a fixed size of ``depth * 2**bits / 8``
-bytes.  On a corpus so large that most cells fill, more hashes pass the filter
-than need to; none that repeats is ever lost.
+it was hit at least twice.  These bits take ``depth * 2**bits / 8`` bytes.  Where
+most cells fill, more hashes pass the filter than need to; none that repeats is
+ever lost.  ``sized_for`` keeps the cells in step with the number of hashes.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ class RepeatSketch:
     def __init__(self, bits: int = 25, depth: int = 2):
         self.bits, self.depth = bits, depth
 
+    @classmethod
+    def sized_for(cls, hashes: int, least: int = 27, most: int = 30) -> RepeatSketch:
+        """One row of at least four cells for each of ``hashes``, between ``2**least`` and ``2**most`` cells."""
+        return cls(bits=min(most, max(least, (4 * hashes - 1).bit_length())), depth=1)
+
     def cells(self, hashes: np.ndarray) -> np.ndarray:
         """The cells of each hash, one line per row of the sketch."""
         rows = [(hashes >> np.uint64(r * 7)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits) for r in range(self.depth)]

@@ -13,7 +13,8 @@ of neighbouring windows with one anchor (see ``windows``), leaving out those
 whose anchor occurs once by a count-min sketch.  That settles copied text.
 Where stretches share an anchor but differ somewhere, it then sorts the suffixes
 of their single windows, cut after ``window`` bytes, again without those that a
-sketch shows to occur once.  What is moved and sorted of a suffix are its leading
+sketch shows to occur once.  Both sketches grow with what they count, up to 128 MB
+of bits each, so that on large corpora few pass by chance.  What is moved and sorted of a suffix are its leading
 eight bytes and a digest of 128 bits over the whole piece, not its text: equal
 pieces still meet as neighbours, at a fifth of the volume.
 
@@ -85,6 +86,7 @@ def mark_repeats(pieces: DataFrame, firsts: bool = True) -> DataFrame:
 
     Rows alike in these four columns count once.  The suffix of a repeated piece is not returned, and
     without ``firsts`` neither are the pieces that do not repeat, but for the ends of buckets.
+    ``discard`` takes the result.
     """
     size = pieces.agg(F.sum(F.length("suffix") + 48)).first()[0] or 0
     place = ["_doc", "_print", "start"]
@@ -117,11 +119,13 @@ def mark_repeats(pieces: DataFrame, firsts: bool = True) -> DataFrame:
     ends = marked.where("edge > 0").withColumn("end", F.explode(F.expr("filter(array(1, 2), e -> edge & e > 0)")))
     before = F.lag("suffix").over(Window.orderBy("bucket", "end"))
     joined = ends.select(F.col("bucket").alias("_b"), (before == F.col("suffix")).alias("_goes_on"), "end").where("end = 1 AND _goes_on")
-    return (
+    result = (
         marked.join(F.broadcast(joined.drop("end")), (F.col("bucket") == F.col("_b")) & (F.col("edge").bitwiseAND(1) > 0), "left")
         .withColumn("repeated", F.col("repeated") | F.coalesce("_goes_on", F.lit(False)))
         .drop("_b", "_goes_on", "bucket", "edge")
     )
+    result.staged_path = marked.staged_path
+    return result
 
 
 def repeated_anchors(docs: DataFrame, window: int, gram: int, sketch: RepeatSketch) -> np.ndarray:
@@ -194,16 +198,19 @@ def candidate_windows(runs: DataFrame, window: int, sketch: RepeatSketch) -> Dat
     return runs.select("_doc", "_print", "start", "piece").mapInArrow(find, "_doc long, _print long, start long, suffix binary")
 
 
-def repeated_strings(docs: DataFrame, runs: DataFrame, window: int, sketch: RepeatSketch) -> DataFrame:
-    """Stretches of bytes (``_doc``, ``_print``, ``cut``) whose windows also start earlier."""
+def repeated_strings(docs: DataFrame, runs: DataFrame, window: int, sketch: RepeatSketch | None) -> DataFrame:
+    """Stretches of bytes (``_doc``, ``_print``, ``cut``) whose windows also start earlier; the files of ``runs`` are removed."""
     marked = mark_repeats(runs)
+    discard(runs)
     whole = stage(marked.where("repeated").select("_doc", "_print", cut(F.col("start"), F.col("count") + window - 1).alias("cut")))
     first = marked.where("NOT repeated").select("_doc", "_print", "start", "count", F.substring("suffix", LEAD + 1, 8).alias("anchor"))
     mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     piece = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("count") + window - 1).cast("int"))
     pieces = stage(docs.select("_doc", "_print", "text").join(first.join(mixed, "anchor"), ["_doc", "_print"]).select(
         "_doc", "_print", "start", piece.alias("piece")))
-    single = stage(candidate_windows(pieces, window, sketch))
+    discard(marked)
+    windows = pieces.agg(F.sum(F.length("piece") - (window - 1))).first()[0] or 0
+    single = stage(candidate_windows(pieces, window, sketch or RepeatSketch.sized_for(windows)))
     discard(pieces)
     parts = mark_repeats(single, firsts=False).where("repeated").select("_doc", "_print", cut(F.col("start"), F.lit(window)).alias("cut"))
     discard(single)
@@ -212,10 +219,11 @@ def repeated_strings(docs: DataFrame, runs: DataFrame, window: int, sketch: Repe
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, sketch: RepeatSketch | None = None) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed stretches) and ``kept``, the remaining bytes."""
-    sketch = sketch or RepeatSketch(bits=27, depth=1)
     docs = identified(docs.drop("n_bytes", "n_removed", "n_spans", "kept"))
-    bits = repeated_anchors(docs, window, gram, sketch)
-    runs = stage(candidate_runs(docs, window, gram, sketch, bits))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # two runs for every window less a gram
+    anchors = sketch or RepeatSketch.sized_for(2 * size // (window - gram + 2))
+    runs = stage(candidate_runs(docs, window, gram, anchors, repeated_anchors(docs, window, gram, anchors)))
     marked = with_cuts(docs, repeated_strings(docs, runs, window, sketch)).drop("_doc", "_print")
     columns = [c for c in marked.columns if c != "_cuts"]
     text = columns.index("text")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
+
+from salesstar.llm.sketch import RepeatSketch
 from salesstar.session import stage
 
 SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,3 +26,11 @@ def test_staging_leaves_no_shuffle_files(spark):
     assert not shuffle_files(spark) - before
     assert spark.conf.get(SETTING, None) == setting
     assert staged.count() == 10_000
+
+
+def test_few_single_hashes_pass_a_sketch_sized_for_them():
+    hashes = np.random.default_rng(3).integers(0, 2**63, 1 << 20, dtype=np.uint64)
+    sketch = RepeatSketch.sized_for(len(hashes), least=10)
+    cells, n = sketch.partial(hashes)
+    assert n[n > 1].sum() < 0.25 * len(hashes)
+    assert RepeatSketch.sized_for(200_000_000).bits > RepeatSketch.sized_for(20_000_000).bits
