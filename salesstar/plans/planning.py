@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import as_of_date, repair_amount
 from salesstar.plans.gold import Gold
+from salesstar.session import stage
 
 CELL = ("order_year", "country", "category")
 TOTALLED = ("all_years", "all_countries", "all_categories")
@@ -91,18 +92,21 @@ def _expected(monthly: DataFrame, origin: Column) -> DataFrame:
     levels = past.where(age <= LEVEL_MONTHS).groupBy("product_number").agg((F.sum("quantity") / LEVEL_MONTHS).alias("level"))
     season = past.where(age <= SEASON_MONTHS).groupBy(F.month("order_month").alias("month")).agg(F.sum("quantity").alias("sold"))
     mean = season.agg((F.sum("sold") / 12).alias("mean"))
-    factors = season.crossJoin(mean).select("month", F.when(F.col("mean") > 0, F.col("sold") / F.col("mean")).otherwise(0.0).alias("factor"))  # twelve rows
+    factors = season.crossJoin(F.broadcast(mean)).select("month", F.when(F.col("mean") > 0, F.col("sold") / F.col("mean")).otherwise(0.0).alias("factor"))  # twelve rows
     months = levels.select("product_number", "level", F.explode(F.sequence(origin, F.add_months(origin, 11), F.expr("interval 1 month"))).alias("order_month"))
-    return months.join(factors, F.month("order_month") == F.col("month"), "left").select(
+    return months.join(F.broadcast(factors), F.month("order_month") == F.col("month"), "left").select(
         "product_number", "order_month", F.greatest(F.col("level") * F.coalesce("factor", F.lit(0.0)), F.lit(0.0)).alias("forecast_quantity"))
 
 
 def demand_forecast(sales: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
-    """Units per product in each of the next twelve months, and what the same method would have forecast for the last twelve."""
+    """Units per product in each of the next twelve months, and what the same method would have forecast for the last twelve.
+
+    The monthly totals are staged, so the order lines are read once for all that is learned from them.
+    """
     cut = F.trunc(as_of_date(as_of), "month")
     lines = sales.where(F.col("sls_order_dt") < cut)
-    monthly = lines.groupBy(F.col("sls_prd_key").alias("product_number"), F.trunc("sls_order_dt", "month").alias("order_month")).agg(
-        F.sum(F.coalesce(F.col("sls_quantity").cast("long"), F.lit(0))).alias("quantity"))
+    monthly = stage(lines.groupBy(F.col("sls_prd_key").alias("product_number"), F.trunc("sls_order_dt", "month").alias("order_month")).agg(
+        F.sum(F.coalesce(F.col("sls_quantity").cast("long"), F.lit(0))).alias("quantity")))
     start = F.add_months(cut, -12)
     grid = monthly.select("product_number").distinct().select(
         "product_number", F.explode(F.sequence(start, F.add_months(cut, 11), F.expr("interval 1 month"))).alias("order_month"))
