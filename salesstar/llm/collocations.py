@@ -6,13 +6,16 @@ It is merge-joined with itself at adjacent positions, which gives the occurrence
 phrases one word longer; those are grouped and counted, and a semi-join with the
 frequent groups leaves the relation for the next length.
 
-* A row of the relation holds about a hundred frequent words of one language, their
-  positions (consecutive within a piece, with a gap between pieces) and how long a
-  frequent phrase starts at each.  No phrase crosses the end of a row.  Ordered rows make the merge-join a comparison of
+* A row of the relation holds about a hundred frequent words, whether each follows
+  directly on the one before, and how long a frequent phrase starts at it.  No phrase
+  crosses the end of a row.  Ordered rows make the merge-join a comparison of
   neighbours, so occurrences are never shuffled; only counts are, summed up per task.
+* A phrase is counted by its first part, a frequent phrase itself, and its last word.
+  So the frequent groups of all lengths, joined along their first parts, spell every
+  phrase, and no occurrence is counted twice.
 * The semi-join uses a bitmap of hashed phrases of at most ``FILTER_BITS`` bits, whatever
-  the number of frequent phrases.  What passes by chance only costs time: a last pass counts all
-  phrases that are left by their words, and the threshold is applied to those counts.
+  the number of frequent phrases.  What passes by chance only costs time: the threshold
+  is applied to the counts of each length.
 
 Null texts are empty; a null language counts as ``und``.  Repeated rows count again.
 Where no phrase is frequent the result is empty.
@@ -21,6 +24,7 @@ Where no phrase is frequent the result is empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.llm.text import RollingHash, byte_symbols, lower_ascii, mix, segments
-from salesstar.session import stage
+from salesstar.session import discard, stage
 
 MIN_COUNT = 100
 LONGEST = 5
@@ -135,7 +139,8 @@ def phrase_keys(keys: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-_RELATION = "lang string, key array<long>, at array<int>, reach array<tinyint>"
+_RELATION = "key array<long>, mark binary"
+_APART = 128  # added to the mark of a word that does not follow directly on the one before; the rest is its reach
 
 
 def _cuts(at: np.ndarray) -> np.ndarray:
@@ -145,33 +150,36 @@ def _cuts(at: np.ndarray) -> np.ndarray:
     return np.unique(np.r_[0, gaps[wanted[wanted < len(gaps)]]])
 
 
-def _relation_rows(starts: np.ndarray, languages: np.ndarray, keys: np.ndarray, at: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
+def _relation_rows(starts: np.ndarray, keys: np.ndarray, at: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
     """Rows from each of ``starts`` up to the next; the other arguments have one entry per word."""
     starts = starts[starts < len(at)]
-    offsets = pa.array(np.r_[starts, len(at)], pa.int32())
-    lists = (pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (keys.view(np.int64), at.astype(np.int32), reach.astype(np.int8)))
-    return pa.RecordBatch.from_arrays([pa.array(languages[starts], pa.string()), *lists], ["lang", "key", "at", "reach"])
+    ends = np.r_[starts, len(at)]
+    marks = (reach + _APART * (np.diff(at, prepend=-1) != 1)).astype(np.uint8).tobytes()
+    return pa.RecordBatch.from_arrays(
+        [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
+         pa.array([marks[i:j] for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())], ["key", "mark"])
 
 
 def _read_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Language, key, position and reach of the words of many rows; positions of different rows lie far apart."""
+    """Row, key, position and reach of the words of many rows; words of different rows never follow one another."""
     for batch in batches:
         for start in range(0, batch.num_rows, READ_ROWS):
-            language, *lists = batch.slice(start, READ_ROWS).columns
-            keys, at, reach = (c.flatten().to_numpy(zero_copy_only=False) for c in lists)
-            row = np.repeat(np.arange(len(language)), lists[0].value_lengths().to_numpy(zero_copy_only=False))
-            yield np.array(language.to_pylist(), object)[row], keys.view(np.uint64), at + (row << 32), reach
+            lists, marks = batch.slice(start, READ_ROWS).columns
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            marks = np.frombuffer(b"".join(marks.to_pylist()), np.uint8)
+            apart = (marks >= _APART) | (np.diff(row, prepend=-1) != 0)
+            yield row, lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.cumsum(1 + apart), marks % _APART
 
 
 def frequent_words(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     """The occurrences of frequent words, ordered by piece and position."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, seed, text in blocks(batches):
+        for _, seed, text in blocks(batches):
             hashes, at, _, _ = words(text)
             keys = mix(hashes + seed)
             kept = passes(bits, keys)
-            yield _relation_rows(_cuts(at[kept]), np.full(kept.sum(), language, object), keys[kept], at[kept], np.ones(kept.sum()))
+            yield _relation_rows(_cuts(at[kept]), keys[kept], at[kept], np.ones(kept.sum(), np.int64))
 
     return texts.mapInArrow(read, _RELATION)
 
@@ -183,51 +191,42 @@ def extended(at: np.ndarray, reach: np.ndarray, length: int) -> np.ndarray:
 
 
 def count_phrases(relation: DataFrame, length: int, min_count: int) -> DataFrame:
-    """The ``key`` of every phrase of ``length`` words found at least ``min_count`` times."""
+    """Every phrase of ``length`` words found ``n`` times, at least ``min_count``: its ``key``, that of its first part (``head``) and its ``last`` word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys, at, reach in _read_relation(batches):
-            found, n = np.unique(phrase_keys(keys, extended(at, reach, length), length), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+            first = extended(at, reach, length)
+            heads = phrase_keys(keys, first, length - 1)
+            _, index, n = np.unique(mix(heads * _STEP + keys[first + length - 1]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(heads[index].view(np.int64)), pa.array(keys[first[index] + length - 1].view(np.int64)), pa.array(n)], ["head", "last", "n"])
 
-    return relation.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, last = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            yield batch.append_column("key", pa.array(mix(head * _STEP + last).view(np.int64)))
+
+    counted = relation.mapInArrow(count, "head long, last long, n long").groupBy("head", "last").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= min_count).mapInArrow(add_key, "head long, last long, n long, key long")
 
 
 def semi_join(relation: DataFrame, length: int, bits: np.ndarray) -> DataFrame:
-    """The relation with ``reach`` raised to ``length`` where a frequent phrase starts, without words that no frequent phrase covers."""
+    """The relation with ``reach`` raised to ``length`` where a frequent phrase starts, without words that no such phrase covers."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for languages, keys, at, reach in _read_relation(batches):
+        for row, keys, at, reach in _read_relation(batches):
             first = extended(at, reach, length)
             first = first[passes(bits, phrase_keys(keys, first, length))]
-            reach = reach.copy()
+            reach = np.ones(len(keys), np.int64)
             reach[first] = length
-            kept, starts = np.zeros(len(keys), bool), np.flatnonzero(reach > 1)
+            kept = np.zeros(len(keys), bool)
             for i in range(length):
-                inside = starts[reach[starts] > i]
-                kept[inside + i] = True
-            starts = np.flatnonzero(np.diff(at[kept] >> 32, prepend=-1))
-            yield _relation_rows(starts, languages[kept], keys[kept], at[kept] & 0xFFFFFFFF, reach[kept])
+                kept[first + i] = True
+            yield _relation_rows(np.flatnonzero(np.diff(row[kept], prepend=-1)), keys[kept], at[kept], reach[kept])
 
     return relation.mapInArrow(join, _RELATION)
 
 
-def phrase_counts(relation: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``lang``, ``words`` (their keys) and number ``n`` of all frequent phrases of two or more words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for languages, keys, _, reach in _read_relation(batches):
-            for length in range(2, longest + 1):
-                first = np.flatnonzero(reach >= length)
-                _, index, n = np.unique(phrase_keys(keys, first, length), return_index=True, return_counts=True)
-                members = keys.view(np.int64)[first[index][:, None] + np.arange(length)]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * length, pa.int32()), pa.array(members.ravel()))
-                yield pa.RecordBatch.from_arrays([pa.array(languages[first[index]], pa.string()), lists, pa.array(n)], ["lang", "words", "n"])
-
-    return relation.mapInArrow(count, "lang string, words array<long>, n long").groupBy("lang", "words").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= min_count)
-
-
 def association(together: Column, total: Column, left: Column, right: Column) -> Column:
     """How many thousandths of its chance frequency a phrase reaches, rounded down; exact for any counts."""
     wide = lambda c: c.cast("decimal(19,0)").cast("decimal(38,0)")
@@ -281,12 +280,18 @@ def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int
     counted = stage(count_words(texts))
     vocabulary = counted.where(F.col("n") >= min_count)
     relation = stage(frequent_words(texts, bitmap(vocabulary.select("key"))))
+    found = [vocabulary.select("lang", F.array("key").alias("words"), "key", "n")]
     for length in range(2, longest + 1):
         frequent = stage(count_phrases(relation, length, min_count))
-        relation = stage(semi_join(relation, length, bitmap(frequent)))
-
-    single = vocabulary.select("lang", F.array("key").alias("words"), "n")
-    counts = stage(single.unionByName(phrase_counts(relation, longest, min_count)))
+        heads = found[-1].select("lang", "words", F.col("key").alias("head"))
+        found.append(stage(frequent.join(heads, "head").select("lang", F.concat("words", F.array("last")).alias("words"), "key", "n")))
+        if length < longest:
+            shorter, relation = relation, stage(semi_join(relation, length, bitmap(frequent.select("key"))))
+            discard(shorter)
+        discard(frequent)
+    discard(relation)
+
+    counts = reduce(DataFrame.unionByName, found).drop("key")
     phrases = stage(weakest_cuts(counts, counted.groupBy("lang").agg(F.sum("n").alias("n"))))
     chosen = spelled(without_covered(phrases, covered), vocabulary)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

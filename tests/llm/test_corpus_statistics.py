@@ -150,6 +150,19 @@ def test_collocations(docs, rows):
     assert collocations.find_collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_are_counted_once_by_first_part_and_last_word(spark):
+    texts = collocations.texts_by_language(spark.createDataFrame([("en", "a b c. a b d")] * 30 + [("en", "b c")] * 5, "lang string, text string"))
+    vocabulary = collocations.count_words(texts)
+    key = {r.word.decode(): r.key for r in vocabulary.collect()}
+    relation = collocations.frequent_words(texts, collocations.bitmap(vocabulary.select("key")))
+    pairs = collocations.count_phrases(relation, 2, 31).collect()
+    assert {(r["head"], r["last"]): r["n"] for r in pairs} == {(key["a"], key["b"]): 60, (key["b"], key["c"]): 35}
+    relation = collocations.semi_join(relation, 2, collocations.bitmap(spark.createDataFrame(pairs).select("key")))
+    triples = collocations.count_phrases(relation, 3, 1).collect()
+    first = {(r["head"], r["last"]): r["key"] for r in pairs}[key["a"], key["b"]]
+    assert [(r["head"], r["last"], r["n"]) for r in triples] == [(first, key["c"], 30)]
+
+
 def test_collocation_scores_are_exact_beyond_64_bits(spark):
     numbers = (9_000_000_000_000, 8_999_999_999_999, 9_000_000_000_001, 3)
     row = spark.createDataFrame([numbers], "a long, n long, l long, r long")
