@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions import as_of_date, bucketize, concat_text, int_div, month_diff, year_diff
+from salesstar.operators.distinct import totals_and_distinct
 from salesstar.plans.analytics import segment_of
 from salesstar.plans.gold import Gold
 
@@ -73,15 +74,13 @@ def report_products(gold: Gold, as_of: _dt.date | str | None = None) -> DataFram
     ref = as_of_date(as_of)
     qty = F.col("quantity")
     ratio = F.col("sales_amount").cast("double") / F.when(qty != 0, qty).cast("double")
-    per_product = _dated(gold).groupBy("product_key").agg(
-        F.max("order_date").alias("last_sale_date"),
-        F.min("order_date").alias("_first_sale"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
-        F.sum(qty.cast("long")).alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.avg(ratio).alias("_avg_ratio"),
-    )
+    per_product = totals_and_distinct(_dated(gold), "product_key", {
+        "last_sale_date": F.max("order_date"),
+        "_first_sale": F.min("order_date"),
+        "total_sales": F.sum(F.col("sales_amount").cast("long")),
+        "total_quantity": F.sum(qty.cast("long")),
+        "_avg_ratio": F.avg(ratio),
+    }, {"total_orders": "order_number", "total_customers": "customer_key"})
     joined = per_product.join(
         gold.products.select("product_key", "product_name", "category", "subcategory", "cost"),
         "product_key", "left",
