@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions import as_of_date, bucketize, int_avg, int_div, month_diff, year_diff
 from salesstar.operators import compare_periods, share_of_total, top_n
+from salesstar.operators.distinct import totals_and_distinct
 from salesstar.plans.gold import Gold
 
 
@@ -229,27 +230,26 @@ def _dated(gold: Gold) -> DataFrame:
     return gold.sales.where(F.col("order_date").isNotNull())
 
 
-def _period_measures(gold: Gold, period) -> DataFrame:
-    return _dated(gold).groupBy(period).agg(
-        _sum_long("sales_amount").alias("total_sales"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        _sum_long("quantity").alias("total_quantity"),
-    )
+def _period_measures(gold: Gold, name: str, period: Column) -> DataFrame:
+    return totals_and_distinct(
+        _dated(gold).withColumn(name, period), name,
+        {"total_sales": _sum_long("sales_amount"), "total_quantity": _sum_long("quantity")}, {"total_customers": "customer_key"},
+    ).select(name, "total_sales", "total_customers", "total_quantity")
 
 
 def sales_by_year(gold: Gold) -> DataFrame:
     """Measures per order year over dated lines."""
-    return _period_measures(gold, F.year("order_date").cast("int").alias("order_year"))
+    return _period_measures(gold, "order_year", F.year("order_date").cast("int"))
 
 
 def sales_by_calendar_month(gold: Gold) -> DataFrame:
     """Measures per month number 1-12, all years pooled."""
-    return _period_measures(gold, F.month("order_date").cast("int").alias("order_month"))
+    return _period_measures(gold, "order_month", F.month("order_date").cast("int"))
 
 
 def sales_by_year_month(gold: Gold) -> DataFrame:
     """Measures per year and month, labelled like ``2020-Jan`` and ordered by date."""
-    per_month = _period_measures(gold, F.trunc("order_date", "month").alias("_month"))
+    per_month = _period_measures(gold, "_month", F.trunc("order_date", "month"))
     return per_month.orderBy("_month").select(
         F.date_format("_month", "yyyy-MMM").alias("order_date"), "total_sales", "total_customers", "total_quantity")
 
