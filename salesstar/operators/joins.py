@@ -18,6 +18,15 @@ def spread_null_key(key: Column, salt_columns: list[str]) -> tuple[Column, Colum
     return key.isNull(), F.coalesce(key.cast("long"), salt)
 
 
+def broadcast_up_to(lookup: DataFrame, rows: int) -> DataFrame:
+    """``lookup``, marked for broadcast if it has at most ``rows`` rows; it should be narrow and come from a stored table.
+
+    Spark's own limit is in bytes and low, so that a long table is shuffled whole to
+    meet a short one.
+    """
+    return F.broadcast(lookup) if lookup.count() <= rows else lookup
+
+
 def lookup_join(rows: DataFrame, lookups: list[DataFrame], key: str, rows_per_task: int = 1_000_000) -> DataFrame:
     """``rows`` left-joined with each of ``lookups`` on the text column ``key``, whatever share of the rows one key holds.
 

@@ -10,8 +10,10 @@
 Join plan: the two customer lookups are joined on one precomputed match key so
 the customers are shuffled once for both, a key shared by very many of them in parts.  The category lookup is broadcast
 after its size is checked.  The fact keeps order lines on the probe side of
-left joins; AQE broadcasts a dimension that turns out small and splits a hot
-product or customer key, and NULL customer ids are spread over many tasks.
+left joins.  Keys and numbers of up to ``BROADCAST_PRODUCTS`` products are broadcast,
+so the lines are shuffled for their customer only; AQE broadcasts a dimension that
+turns out small and splits a hot product or customer key, and NULL customer ids are
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 
 from salesstar.functions import match_key, prefer_source
 from salesstar.operators import assign_dense_key
-from salesstar.operators.joins import lookup_join, spread_null_key
+from salesstar.operators.joins import broadcast_up_to, lookup_join, spread_null_key
+
+BROADCAST_PRODUCTS = 2_000_000  # about 100 bytes each in the memory of an executor
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         cust_null.alias("_cn"),
         cust_val.alias("_cv"),
     )
-    p = products.select(F.col("product_key"), match_key("product_number").alias("_ppk"))
+    p = broadcast_up_to(products.select(F.col("product_key"), match_key("product_number").alias("_ppk")), BROADCAST_PRODUCTS)
     c = customers.select(
         F.col("customer_key"), F.lit(False).alias("_ccn"), F.col("customer_id").alias("_ccv"))
     joined = (
