@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from salesstar.functions.semantics import match_key
 from salesstar.plans.gold import Gold
 
+BROADCAST_VERSIONS = 4_000_000  # about 100 bytes each in the memory of an executor
+
 
 def sales_margin(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Sales, cost and margin per order year and category, each line costed by the version in force on its order date.
 
     The versions of a product number become one row before the join, so a line
-    meets exactly one row and is never repeated.
+    meets exactly one row and is never repeated.  Up to ``BROADCAST_VERSIONS`` versions
+    are broadcast, so no task sorts the lines.
     """
     started = products.where(F.col("prd_start_dt").isNotNull()).groupBy(match_key("prd_key").alias("_pk"), "prd_start_dt").agg(
         F.min(F.struct((-F.col("prd_cost").cast("long")).alias("minus_cost"), "cat_id")).alias("v"))
     versions = started.groupBy("_pk").agg(F.collect_list(F.struct("prd_start_dt", "v")).alias("_versions"))
     in_force = F.array_max(F.filter("_versions", lambda v: v.prd_start_dt <= F.col("sls_order_dt")))
+    if started.count() <= BROADCAST_VERSIONS:
+        versions = F.broadcast(versions)
     lines = sales.join(versions, match_key("sls_prd_key") == F.col("_pk"), "left").withColumn("_v", in_force)
     quantity = F.col("sls_quantity").cast("long")
     costed = F.col("_v").isNotNull() & F.col("sls_sales").isNotNull() & quantity.isNotNull()
