@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesstar.functions.semantics import match_key
-from salesstar.plans.gold import Gold
+from salesstar.plans.gold import BROADCAST_PRODUCTS, Gold
 
 BROADCAST_VERSIONS = 4_000_000  # about 100 bytes each in the memory of an executor
 
@@ -56,19 +56,31 @@ def customer_retention(gold: Gold) -> DataFrame:
 
 
 def products_bought_together(gold: Gold) -> DataFrame:
-    """Pairs of products in one order, with how much more often they meet than by chance (``lift``)."""
-    numbers = gold.products.select("product_key", "product_number").where("product_number IS NOT NULL")
+    """Pairs of products in one order, with how much more often they meet than by chance (``lift``).
+
+    A product number is stood for by the smallest of its keys until the pairs are
+    counted, so tasks sort and hash short numbers, not texts.
+    """
+    numbers = gold.products.where("product_number IS NOT NULL").select(
+        "product_key", "product_number", F.min("product_key").over(Window.partitionBy("product_number")).alias("product"))
+    small = gold.products.count() <= BROADCAST_PRODUCTS
+    lookup = lambda df: F.broadcast(df) if small else df
     bought = (
-        gold.sales.where("order_number IS NOT NULL AND product_key IS NOT NULL").select("order_number", "product_key").distinct()
-        .join(numbers, "product_key").select("order_number", "product_number").distinct()
+        gold.sales.where("order_number IS NOT NULL AND product_key IS NOT NULL").select("order_number", "product_key")
+        .join(lookup(numbers.select("product_key", "product")), "product_key").select("order_number", "product")
+        .where("product IS NOT NULL").distinct()  # said here, so that Spark sees one table in all its uses below
     )
-    single = bought.groupBy("product_number").agg(F.count(F.lit(1)).alias("n"))
-    orders = bought.groupBy("order_number").agg(F.array_sort(F.collect_list("product_number")).alias("products"))
-    first = orders.select("products", F.posexplode("products").alias("at", "product_a"))
-    pairs = first.select("product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
-    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    side = lambda name: single.select(F.col("product_number").alias(f"product_{name}"), F.col("n").alias(f"orders_{name}"))
+    single = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n")).join(
+        numbers.where("product_key = product").select("product", "product_number"), "product")
+    orders = bought.groupBy("order_number").agg(F.array_sort(F.collect_list("product")).alias("products"))
+    first = orders.select("products", F.posexplode("products").alias("at", "x"))
+    pairs = first.select("x", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("y"))
+    together = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("orders_together"))
+    side = lambda name: lookup(single.select(F.col("product").alias(name), F.struct("product_number", "n").alias(f"_{name}")))
     total = bought.agg(F.count_distinct("order_number").alias("_orders"))
-    lift = F.col("orders_together") * F.col("_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return together.join(side("a"), "product_a").join(side("b"), "product_b").crossJoin(total).select(  # one row of totals
-        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+    named = together.join(side("x"), "x").join(side("y"), "y").select(
+        "orders_together", F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b"))  # by number, which differs
+    lift = F.col("orders_together") * F.col("_orders") / (F.col("a.n").cast("double") * F.col("b.n"))
+    return named.crossJoin(total).select(  # one row of totals
+        F.col("a.product_number").alias("product_a"), F.col("b.product_number").alias("product_b"), "orders_together",
+        F.col("a.n").alias("orders_a"), F.col("b.n").alias("orders_b"), lift.alias("lift"))

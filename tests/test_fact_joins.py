@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from salesstar.plans.baskets import sales_margin
-from salesstar.plans.gold import fact_sales
+from salesstar.plans.baskets import products_bought_together, sales_margin
+from salesstar.plans.gold import Gold, fact_sales
 
 
 @pytest.fixture
@@ -39,3 +39,14 @@ def test_margin_costs_lines_without_sorting_them(spark, no_own_broadcasts):
     plan = margin._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in margin.collect()} == {(2024, "Cookware", 17, 12, 5, 0), (2024, None, 0, 0, 0, 1)}
     assert plan.count("BroadcastHashJoin") == 1
+
+
+def test_pairs_are_counted_by_short_keys(spark, no_own_broadcasts):
+    products = spark.createDataFrame([(1, "B"), (2, "A"), (3, "B"), (4, None), (5, "C")], "product_key long, product_number string")
+    sales = spark.createDataFrame([("o1", 1), ("o1", 3), ("o1", 2), ("o2", 3), ("o2", 2), ("o2", 4), ("o3", 5), ("o4", None)],
+                                  "order_number string, product_key long")
+    pairs = products_bought_together(Gold(customers=None, products=products, sales=sales))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("A", "B", 2, 2, 2, 1.5)]
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "order_number" in line]
+    assert dealt and not any("product_number" in line for line in dealt)
