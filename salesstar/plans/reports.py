@@ -34,14 +34,12 @@ def _dated(gold: Gold) -> DataFrame:
 def report_customers(gold: Gold, as_of: _dt.date | str | None = None) -> DataFrame:
     """One row per customer with dated sales: identity, age band, segment, totals and averages."""
     ref = as_of_date(as_of)
-    per_customer = _dated(gold).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
-        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
-        F.max("order_date").alias("last_order"),
-        F.min("order_date").alias("_first_order"),
-    )
+    per_customer = totals_and_distinct(_dated(gold), "customer_key", {
+        "total_sales": F.sum(F.col("sales_amount").cast("long")),
+        "total_quantity": F.sum(F.col("quantity").cast("long")),
+        "last_order": F.max("order_date"),
+        "_first_order": F.min("order_date"),
+    }, {"total_orders": "order_number", "total_products": "product_key"})
     joined = per_customer.join(
         gold.customers.select("customer_key", "customer_number", "first_name", "last_name", "birth_date"),
         "customer_key", "left",

@@ -26,3 +26,18 @@ def test_product_report_sends_no_row_once_for_each_distinct_count(spark):
     assert {(r.product_name, r.total_orders, r.total_customers, r.total_sales, r.avg_selling_price) for r in report.collect()} == {
         ("p", 1, 1, 6, 2.0), (None, 1, 1, 6, 2.0)}
     assert "Expand" not in report._jdf.queryExecution().toString()
+
+
+def test_customer_report_sends_no_row_once_for_each_distinct_count(spark):
+    from salesstar.plans.gold import Gold
+    from salesstar.plans.reports import report_customers
+
+    sales = spark.createDataFrame([("o1", 1, 7, 2, 1), ("o1", 2, 7, 4, 1), ("o2", None, 7, 6, 3), ("o3", None, None, 5, 1)],
+                                  "order_number string, product_key long, customer_key long, sales_amount int, quantity int").withColumn(
+        "order_date", F.lit("2024-05-01").cast("date"))
+    customers = spark.createDataFrame([(7, "c7", "A", "B")], "customer_key long, customer_number string, first_name string, last_name string").withColumn(
+        "birth_date", F.lit("1990-01-01").cast("date"))
+    report = report_customers(Gold(customers=customers, products=None, sales=sales), "2025-01-01")
+    assert {(r.customer_number, r.total_orders, r.total_products, r.total_sales, r.total_quantity) for r in report.collect()} == {
+        ("c7", 2, 2, 12, 5), (None, 1, 0, 5, 1)}
+    assert "Expand" not in report._jdf.queryExecution().toString()
