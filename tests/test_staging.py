@@ -34,3 +34,12 @@ def test_few_single_hashes_pass_a_sketch_sized_for_them():
     cells, n = sketch.partial(hashes)
     assert n[n > 1].sum() < 0.25 * len(hashes)
     assert RepeatSketch.sized_for(200_000_000).bits > RepeatSketch.sized_for(20_000_000).bits
+
+
+def test_written_tables_are_compressed_well(spark, scratch):
+    from salesstar.sources import Audit, write_table
+
+    path = f"{scratch}/compressed-table"
+    write_table(spark.range(10), path, Audit("run"), "bronze", "numbers")
+    written = spark.read.parquet(path)
+    assert written.count() == 10 and all(name.endswith(".zstd.parquet") for name in written.inputFiles())
