@@ -10,6 +10,7 @@ import pytest
 
 from conftest import AS_OF, data_dir, rows_of
 from salesstar.plans import pipeline, publication, queries
+from salesstar.sources import landing
 from test_landing import python_parse
 
 SOURCES = {"cust_info": "crm_cust_info", "prd_info": "crm_prd_info", "sales_details": "crm_sales_details",
@@ -103,3 +104,13 @@ def test_gold_is_written_again_after_a_failed_write(spark, monkeypatch):
         with pytest.raises(Exception, match="stopped"):
             gold.products.count()
     assert gold.products.count() == queries.dim_products(spark, data_dir("sf0.001"), AS_OF).count()
+
+
+def test_lines_are_numbered_by_a_narrow_table_of_blocks(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    place(folder, {"a.csv": "h\n1\n2\n", "b.csv": "h\n3"})
+    lines = landing.read_text_files(spark, folder)
+    assert sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in lines.collect()) == [
+        ("a.csv", 1, "h"), ("a.csv", 2, "1"), ("a.csv", 3, "2"), ("b.csv", 1, "h"), ("b.csv", 2, "3")]
+    keys = re.findall(r"Join \[([^\]]*)\]", lines._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(re.fullmatch(r"_number#\d+L", key) for key in keys)
