@@ -34,6 +34,7 @@ def lookup_join(rows: DataFrame, lookups: list[DataFrame], key: str, rows_per_ta
     that share one shuffle.  So a key of more than ``rows_per_task`` rows is dealt
     over several parts here, and the few lookup rows it matches are repeated once
     for each part.  At most one row in ``rows_per_task`` describes a hot key.
+    Lookups grow with the rows, so they are merged with them and never broadcast.
     """
     hot = rows.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n")).where(
         (F.col("_n") > rows_per_task) & F.col("_hot").isNotNull()).select("_hot", F.ceil(F.col("_n") / rows_per_task).alias("_parts"))
@@ -44,5 +45,5 @@ def lookup_join(rows: DataFrame, lookups: list[DataFrame], key: str, rows_per_ta
         values = [c for c in lookup.columns if c != key]
         parts = lookup.join(hot, F.col(key) == F.col("_hot"), "left").select(
             F.col(key).alias("_key"), F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1)).alias("_of"), *values)
-        out = out.join(parts, (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_of")), "left").drop("_key", "_of")
+        out = out.join(parts.hint("merge"), (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_of")), "left").drop("_key", "_of")
     return out.drop("_part")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -47,3 +48,11 @@ def test_lookups_of_a_dominant_key(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old[0])
         spark.conf.set("spark.sql.adaptive.enabled", old[1])
     assert len(tasks) >= 5
+
+
+def test_lookups_that_grow_are_not_broadcast(spark):
+    rows = spark.range(50).selectExpr("id", "string(id) AS k", "string(id % 7) AS s")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan(with_next_start(rows, "k", "s", "id", "next"))
+    joined = lookup_join(rows, [rows.selectExpr("k", "s AS x"), rows.selectExpr("k", "s AS y")], "k")
+    assert re.findall(r"(\w+) \[k#\d+, _part", plan(joined)).count("SortMergeJoin") == 2
