@@ -146,6 +146,27 @@ def run_keys(text: bytes, start: np.ndarray, anchor: np.ndarray, span: np.ndarra
     return np.hstack([lead, *(h.astype(">u8").view(np.uint8).reshape(-1, 8) for h in (anchor, span))])
 
 
+def equal_width(keys: np.ndarray) -> pa.Array:
+    """Lines of bytes as binary values."""
+    offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(keys))])
+
+
+def piece_windows(pieces: pa.Array, window: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every window inside the ``pieces``: their joined text, and per window its piece, its start there and in the joined text, and its hash.
+
+    Pieces are short, so they are hashed together; hashes do not depend on the place.
+    """
+    texts = pieces.to_pylist()
+    lengths = np.array([len(t) for t in texts], np.int64)
+    counts = np.maximum(lengths - window + 1, 0)
+    row = np.repeat(np.arange(len(texts)), counts)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = (np.cumsum(lengths) - lengths)[row] + at
+    joined = b"".join(texts)
+    return joined, row, at, place, mix(RollingHash(byte_symbols(joined)).windows(window)[place])
+
+
 def candidate_runs(docs: DataFrame, window: int, gram: int, sketch: RepeatSketch, bits: np.ndarray) -> DataFrame:
     """Every run of windows whose anchor may occur more than once, with its sort key as ``suffix``."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -162,10 +183,7 @@ def candidate_runs(docs: DataFrame, window: int, gram: int, sketch: RepeatSketch
                         part.append(v)
                     keys.append(run_keys(text, start, runs.anchor[keep], runs.span[keep]))
             flat = [np.concatenate(p).astype(np.int64) if p else np.zeros(0, np.int64) for p in parts]
-            data = np.concatenate(keys)
-            offsets = np.arange(len(data) + 1, dtype=np.int32) * data.shape[1]
-            suffixes = pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*map(pa.array, flat), suffixes], ["_doc", "_print", "start", "count", "suffix"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, flat), equal_width(np.concatenate(keys))], ["_doc", "_print", "start", "count", "suffix"])
 
     return docs.select("_doc", "_print", F.col("text").cast("binary")).mapInArrow(find, RUN_SCHEMA)
 
@@ -173,26 +191,24 @@ def candidate_runs(docs: DataFrame, window: int, gram: int, sketch: RepeatSketch
 def candidate_windows(runs: DataFrame, window: int, sketch: RepeatSketch) -> DataFrame:
     """Sort keys of the windows that may occur more than once among single windows of ``runs`` (``_doc``, ``_print``, ``start``, ``piece``)."""
 
-    def hashes(piece: bytes) -> np.ndarray:
-        return mix(RollingHash(byte_symbols(piece)).windows(window))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [hashes(t.as_py()) for t in batch.column(0)]
-            cells, n = sketch.partial(np.concatenate(found or [np.zeros(0, np.uint64)]))
+            cells, n = sketch.partial(piece_windows(batch.column(0), window)[-1])
             yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(n, pa.int64())], ["cell", "n"])
 
     shared = runs.sparkSession.sparkContext.broadcast(sketch.merge(runs.select("piece").mapInArrow(count, CELL_SCHEMA)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(3).to_pylist()
-            at = [np.flatnonzero(sketch.repeated(shared.value, hashes(t))) for t in texts]
-            row = np.repeat(np.arange(len(at)), [len(a) for a in at])
-            start = batch.column(2).to_numpy()[row] + np.concatenate([*at, np.zeros(0, np.int64)])
-            keys = [t[i:i + LEAD] + blake2b(t[i:i + window], digest_size=16).digest() for t, a in zip(texts, at) for i in a.tolist()]
+            text, row, at, place, hashes = piece_windows(batch.column(3), window)
+            keep = np.flatnonzero(sketch.repeated(shared.value, hashes))
+            row, at, place = row[keep], at[keep], place[keep]
+            start = batch.column(2).to_numpy()[row] + at
+            digests = b"".join([blake2b(text[i:i + window], digest_size=16).digest() for i in place.tolist()])
+            lead = np.frombuffer(text, np.uint8)[place[:, None] + np.arange(LEAD)]
+            keys = equal_width(np.hstack([lead, np.frombuffer(digests, np.uint8).reshape(-1, 16)]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(start.astype(np.int64)), pa.array(keys, pa.binary())],
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(start.astype(np.int64)), keys],
                 ["_doc", "_print", "start", "suffix"])
 
     return runs.select("_doc", "_print", "start", "piece").mapInArrow(find, "_doc long, _print long, start long, suffix binary")

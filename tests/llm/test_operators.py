@@ -395,3 +395,15 @@ def test_components_of_chains_stars_and_rings(spark):
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(2, 31)} | {k: 100 for k in range(101, 120)} | {203: 201, 205: 201}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_windows_of_short_pieces_are_hashed_together():
+    import pyarrow as pa
+    from salesstar.llm.text import RollingHash, byte_symbols, mix
+    chance = random.Random(6)
+    pieces = [bytes(chance.choices(b"abc", k=n)) for n in (12, 9, 10, 0, 31)]
+    text, row, at, place, hashes = suffixes.piece_windows(pa.array(pieces, pa.binary()), 10)
+    assert list(zip(row.tolist(), at.tolist())) == [(i, k) for i, p in enumerate(pieces) for k in range(len(p) - 9)]
+    assert [text[p:p + 10] for p in place] == [pieces[i][k:k + 10] for i, k in zip(row, at)]
+    assert hashes.tolist() == [h for p in pieces for h in mix(RollingHash(byte_symbols(p)).windows(10)).tolist()]
+    assert len(suffixes.piece_windows(pa.array([], pa.binary()), 10)[-1]) == 0
