@@ -36,7 +36,7 @@ from salesstar.llm.blocks import pair_blocks
 from salesstar.llm.components import connected_components
 from salesstar.llm.text import lower_ascii, mix, shingle_hashes, word_hashes
 from salesstar.llm.windows import identified
-from salesstar.session import stage
+from salesstar.session import discard, stage
 
 WORDS = 3
 THRESHOLD = 0.9
@@ -97,11 +97,14 @@ def candidate_sets(summaries: DataFrame, threshold: Fraction) -> DataFrame:
 def split_groups(postings: DataFrame, seed: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """``digest`` and ``group`` of the sets that share a prefix shingle with another of their group, under one order; and those shingles."""
     frequency = postings.groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    # shingles of one set alone come first in its order and meet nothing, so their number is enough
     placed = postings.join(frequency, ["group", "shingle"]).groupBy("group", "digest").agg(
-        F.array_sort(F.collect_list(F.struct("n", F.xxhash64(F.lit(seed), "shingle").alias("h"), "shingle"))).alias("shingles"))
-    size = F.size("shingles")
-    prefix = placed.select("group", "digest", F.explode(F.slice("shingles", 1, prefix_length(size, threshold).cast("int"))).alias("s"))
-    met = stage(prefix.where("s.n > 1").select("group", "digest", F.col("s.shingle").alias("shingle")))
+        F.count(F.lit(1)).alias("size"), F.collect_list(F.when(F.col("n") > 1, F.struct("n", "shingle"))).alias("shared"))
+    ordered = F.array_sort(F.transform("shared", lambda s: F.struct(
+        s["n"].alias("n"), F.xxhash64(F.lit(seed), s["shingle"]).alias("h"), s["shingle"].alias("shingle"))))
+    left = prefix_length(F.col("size"), threshold) - (F.col("size") - F.size("shared"))
+    prefix = placed.select("group", "digest", F.explode(F.slice(ordered, F.lit(1), F.greatest(left, F.lit(0)).cast("int"))).alias("s"))
+    met = stage(prefix.select("group", "digest", F.col("s.shingle").alias("shingle")))
     hubs = met.groupBy("group", "shingle").agg(F.min("digest").alias("hub"))
     groups = connected_components(met.join(hubs, ["group", "shingle"]).select(F.col("digest").alias("a"), F.col("hub").alias("b")))
     named = groups.select(F.col("node").alias("digest"), F.col("component").alias("group")).unionByName(
@@ -188,6 +191,8 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, threshold: float = TH
     docs = identified(docs.drop("n_shingles", "component_id"))
     summaries = stage(summarise(docs, words))
     chosen = stage(candidate_sets(summaries, limit))
+    known = stage(summaries.select("_doc", "_print", "n_shingles", "digest").distinct())
+    discard(summaries)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +209,7 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, threshold: float = TH
 
     links = verified_links(sets.join(comparison_units(groups, met), "digest"), limit)
     classes = connected_components(links).select(F.col("node").alias("digest"), F.col("component").alias("_class"))
-    members = summaries.select("_doc", "_print", "n_shingles", "digest").distinct().join(classes, "digest", "left").withColumn(
+    members = known.join(classes, "digest", "left").withColumn(
         "_class", F.coalesce("_class", "digest"))
     names = members.where("n_shingles > 0").groupBy("_class").agg(F.min("_doc").alias("_name"))
     named = members.join(names, "_class", "left").select(

@@ -407,3 +407,12 @@ def test_windows_of_short_pieces_are_hashed_together():
     assert [text[p:p + 10] for p in place] == [pieces[i][k:k + 10] for i, k in zip(row, at)]
     assert hashes.tolist() == [h for p in pieces for h in mix(RollingHash(byte_symbols(p)).windows(10)).tolist()]
     assert len(suffixes.piece_windows(pa.array([], pa.binary()), 10)[-1]) == 0
+
+
+def test_near_copies_leave_no_shingles_of_all_documents_behind(docs, monkeypatch):
+    kept = {}
+    stage, discard = near_copies.stage, near_copies.discard
+    monkeypatch.setattr(near_copies, "stage", lambda df: kept.setdefault((t := stage(df)).staged_path, t))
+    monkeypatch.setattr(near_copies, "discard", lambda t: (kept.pop(t.staged_path), discard(t)))
+    near_copies.group_near_copies(docs)
+    assert kept and not [t.columns for t in kept.values() if "_doc" in t.columns and "tried" in t.columns]
